@@ -33,6 +33,7 @@ def statement(folder: Path, name: str) -> str:
     text = _read(folder / f"{name}.sql")
     body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
     head = body.lstrip()
-    if head.upper().startswith("SELECT") or head.startswith(","):
+    chained = folder.name == "sql" and folder.parent.name == "plans"
+    if chained and (head.upper().startswith("SELECT") or head.startswith(",")):
         return snapshot_prefix() + "\n" + body
     return body
