@@ -63,10 +63,10 @@ def size_collisions(files: DataFrame) -> DataFrame:
         files.groupBy(*SNAPSHOT_KEY, "size_bytes")
         .agg(F.count(F.lit(1)).alias("size_group_count"))
         .filter(F.col("size_group_count") > 1)
+        .select(_group_key(*SNAPSHOT_KEY, "size_bytes").alias("_gk"), "size_group_count")
     )
-    return files.join(counts, [*SNAPSHOT_KEY, "size_bytes"]).select(
-        *SNAPSHOT_KEY, "path", "size_bytes", "size_group_count"
-    )
+    keyed = files.withColumn("_gk", _group_key(*SNAPSHOT_KEY, "size_bytes"))
+    return keyed.join(counts, "_gk").select(*SNAPSHOT_KEY, "path", "size_bytes", "size_group_count")
 
 
 def with_partial_hashes(files: DataFrame, fingerprints: DataFrame) -> DataFrame:
@@ -155,10 +155,12 @@ def cleanup_plan(hashed_files: DataFrame) -> DataFrame:
     """Label each file of a confirmed group ``keep`` (smallest path) or
     ``redundant``; nothing is deleted. Files outside such groups give no row."""
     groups = confirmed_duplicates(hashed_files).select(
-        *SNAPSHOT_KEY, "size_bytes", "full_hash", "first_path"
+        _group_key(*SNAPSHOT_KEY, "size_bytes", "full_hash").alias("_gk"), "first_path"
     )
-    members = hashed_files.filter(F.col("full_hash").isNotNull()).join(
-        groups, [*SNAPSHOT_KEY, "size_bytes", "full_hash"]
+    members = (
+        hashed_files.filter(F.col("full_hash").isNotNull())
+        .withColumn("_gk", _group_key(*SNAPSHOT_KEY, "size_bytes", "full_hash"))
+        .join(groups, "_gk")
     )
     keep = F.col("path") == F.col("first_path")
     return members.select(

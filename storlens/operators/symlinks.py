@@ -34,13 +34,17 @@ def link_target_path(path: str = "path", link_target: str = "link_target"):
     return normalize_posix(joined)
 
 
-def resolve_symlinks(listed: DataFrame) -> DataFrame:
+def resolve_symlinks(listed: DataFrame, unrolled_hops: int = 4) -> DataFrame:
     """Resolve every ``symlink`` row of a listing.
 
     ``listed`` has one row per ``(scan_id, path)`` with ``kind`` and
     ``link_target``. Returns ``(scan_id, path, final_path, status, hops)``
     with status ``file``, ``dir``, ``other``, ``broken`` or ``cycle``;
     ``hops`` counts the links followed and ``final_path`` is null for a cycle.
+
+    The first ``unrolled_hops`` hops are planned lazily in one query over the
+    materialised link table; only chains longer than that cost another
+    checkpoint and emptiness check per ``unrolled_hops`` hops.
     """
     links = listed.filter(F.col("kind") == "symlink").select(
         "scan_id",
@@ -66,6 +70,7 @@ def resolve_symlinks(listed: DataFrame) -> DataFrame:
         F.lit(0).alias("hops"),
     )
     finished = []
+    hop_count = 0
     while True:
         step = state.join(hop, ["scan_id", "cur"]).select(
             "scan_id",
@@ -79,7 +84,10 @@ def resolve_symlinks(listed: DataFrame) -> DataFrame:
             .when(F.array_contains("visited", F.col("next")), F.lit("cycle"))
             .alias("status"),
         )
-        step = materialize(step)
+        hop_count += 1
+        if hop_count % unrolled_hops == 0:
+            # cut the lineage every few hops; in between, hops stay lazy
+            step = materialize(step)
         finished.append(
             step.filter(F.col("status").isNotNull()).select(
                 "scan_id",
@@ -96,7 +104,7 @@ def resolve_symlinks(listed: DataFrame) -> DataFrame:
             F.concat("visited", F.array(F.col("next"))).alias("visited"),
             "hops",
         )
-        if state.isEmpty():
+        if hop_count % unrolled_hops == 0 and state.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:

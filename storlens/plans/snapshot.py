@@ -30,6 +30,7 @@ from ..operators.duplicates import (
 from ..operators.owners import resolve_owners
 from ..operators.scans import SNAPSHOT_KINDS, effective_runs, listed_entries
 from ..operators.symlinks import resolve_symlinks
+from ..session import materialize
 from ..sources.landed import Landed
 
 SNAPSHOT_COLUMNS = [
@@ -75,7 +76,8 @@ def effective_entries(landed: Landed, runs: DataFrame | None = None) -> tuple[Da
     ``host``, ``scan_date`` and ``scan_id``.
     """
     runs = effective_runs(landed.scan_runs) if runs is None else runs
-    listed = listed_entries(landed.fs_entries, runs)
+    # the collapse is the heaviest shuffle of the plan; run it once and reuse it
+    listed = materialize(listed_entries(landed.fs_entries, runs))
     links = resolve_symlinks(listed)
     to_dirs = links.filter(F.col("status") == "dir").select("scan_id", "path")
     entries = listed.filter(F.col("kind").isin(SNAPSHOT_KINDS)).join(

@@ -2,10 +2,11 @@
 
 Every job in this package uses the caller's ``SparkSession``. Intermediate
 results that are reused (a materialised listing, a frontier of an iterative
-join) are cut from their lineage with a *reliable* checkpoint, so that a lost
-executor does not force the whole scan or hash step to run again. The
-checkpoint folder is the one the cluster names in ``spark.checkpoint.dir``;
-it must be on storage every executor can reach.
+join) are written as tables in the shared checkpoint folder and read back,
+so that a lost executor does not force the whole scan or hash step to run
+again. The folder is the one the cluster names in ``spark.checkpoint.dir``;
+it must be on storage every executor can reach. These scratch tables are
+left in place for the cluster's retention policy to expire.
 """
 
 from __future__ import annotations
@@ -46,7 +47,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/storlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Run ``df`` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Run ``df`` once and continue from its written result.
+
+    The rows are written as a Parquet table below the shared checkpoint
+    folder and read back, which cuts the lineage (a lost executor re-reads
+    the table instead of recomputing the plan) and gives the optimizer the
+    real size of the result. Unlike an uncached reliable ``checkpoint()``,
+    the plan is computed only once.
+    """
+    spark = df.sparkSession
+    target = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
