@@ -59,24 +59,29 @@ def listed_entries(fs_entries: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per (scan_id, path) of the given runs, over rows with no error.
 
     ``runs`` holds at least ``scan_id``, ``host`` and ``scan_date``; rows of
-    other runs are dropped before the shuffle. The collapse is a hash
-    aggregation on ``(scan_id, path)`` with map-side combine, so repeated
-    rows are merged before they cross the network; a later join on
-    ``(scan_id, path)`` can reuse this partitioning.
+    other runs are dropped before the shuffle. The collapse is one
+    aggregation on ``(scan_id, path)`` with a partial aggregation before the
+    shuffle, so repeated rows are merged before they cross the network; a
+    later join on ``(scan_id, path)`` can reuse this partitioning.
     """
     run_keys = runs.select("scan_id", "host", "scan_date")
-    clean = fs_entries.filter(F.col("error").isNull()).join(
-        run_keys.select("scan_id"), "scan_id", "left_semi"
-    )
+    # one join with the small run table; host and scan_date ride in the struct
+    clean = fs_entries.filter(F.col("error").isNull()).join(run_keys, "scan_id")
     picked = clean.groupBy("scan_id", "path").agg(
         F.max(
             F.struct(
                 F.length("scan_root").alias("_root_len"),
                 F.col("listed_at"),
                 *[F.col(c) for c in ENTRY_COLUMNS if c != "listed_at"],
+                F.col("host"),
+                F.col("scan_date"),
             )
         ).alias("e")
     )
-    return picked.join(run_keys, "scan_id").select(
-        "host", "scan_date", "scan_id", "path", *[F.col(f"e.{c}").alias(c) for c in ENTRY_COLUMNS]
+    return picked.select(
+        F.col("e.host").alias("host"),
+        F.col("e.scan_date").alias("scan_date"),
+        "scan_id",
+        "path",
+        *[F.col(f"e.{c}").alias(c) for c in ENTRY_COLUMNS],
     )
