@@ -2,17 +2,17 @@
 
 Every job in this package uses the caller's ``SparkSession``. Intermediate
 results that are reused (a materialised listing, a frontier of an iterative
-join) are cut from their lineage with a *reliable* checkpoint, so that a
-lost executor does not force the whole scan or hash step to run again. The
-checkpoint folder is the one the cluster names in ``spark.checkpoint.dir``;
-it must be on storage every executor can reach.
+join) are written as Parquet tables in the shared checkpoint folder and
+read back, so that a lost executor does not force the whole scan or hash
+step to run again. The folder is the one the cluster names in
+``spark.checkpoint.dir``; it must be on storage every executor can reach.
+The scratch tables are left for the folder's retention policy to expire.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,16 +48,16 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Run ``df`` once and cut its lineage with a reliable checkpoint.
-
-    The rows are cached while the checkpoint is written, so the plan is
-    computed once (an uncached reliable checkpoint would compute it twice),
-    then the cache is released: later stages read the checkpoint files on
-    the shared folder, and a lost executor re-reads them instead of
-    recomputing the plan.
+    """Run ``df`` once and continue from its written result.
+
+    The rows are written as a Parquet table below the shared checkpoint
+    folder and read back. That cuts the lineage (a lost executor re-reads
+    the table instead of recomputing the plan), computes the plan only once
+    (an uncached ``checkpoint()`` computes it twice), lets later stages read
+    only the columns they use, and gives adaptive execution the real size of
+    the result for its join choices.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist(blocking=False)
-    return out
+    spark = df.sparkSession
+    target = work_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
