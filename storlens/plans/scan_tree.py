@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from ..functions.modes import octal_mode
 from ..functions.paths import file_extension, file_name, parent_path, path_depth
 from ..operators.duplicates import mark_candidates
+from ..operators.inventory import valid_mtime
 from ..operators.owners import resolve_owners, user_names
 from ..session import materialize
-from ..sources import tree
-from ..sources.snapshots import write_snapshot
+from ..sources import jdbc, tree
+from ..sources.snapshots import read_backup, write_backup, write_snapshot
 from .snapshot import SNAPSHOT_COLUMNS
 
 
@@ -111,3 +112,29 @@ def scan_compact(
         "size_bytes",
         F.col("mtime").alias("modification_time"),
     )
+
+
+def run_tree_publish_job(
+    spark: SparkSession,
+    roots: list[str],
+    backup_path: str,
+    run_id: str,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 10,
+) -> DataFrame:
+    """Scan trees into the compact inventory and publish it.
+
+    Files whose owner has no user name and times at or before the epoch are
+    dropped; the rows are written as the backup of ``run_id``, then the
+    serving table is replaced from that backup so both hold the same rows.
+    Returns the serving table read back; a failed database write raises.
+    """
+    compact = scan_compact(spark, roots, num_partitions).filter(F.col("owner").isNotNull())
+    rows = valid_mtime(compact, "modification_time")
+    write_backup(rows, backup_path, run_id, num_partitions)
+    ddl = "file_name string, file_path string, owner string, size_bytes bigint, modification_time timestamp"
+    backup = read_backup(spark, backup_path, run_id, ddl)
+    jdbc.write_jdbc(backup, url, table, properties, num_partitions=num_partitions)
+    return jdbc.read_jdbc(spark, url, table, properties)

@@ -117,3 +117,17 @@ def test_stat_paths_routes_failures(spark, golden):
     assert rows[root + "/a.txt"]["kind"] == "file" and rows[root + "/a.txt"]["size_bytes"] == 5
     assert rows[root + "/a.txt.missing"]["kind"] is None
     assert rows[root + "/a.txt.missing"]["error"].startswith("ENOENT")
+
+
+def test_tree_publish_fills_backup_and_serving_table(spark, golden):
+    import uuid
+
+    from storlens.plans.scan_tree import run_tree_publish_job
+    from storlens.session import work_path
+
+    root, _ = golden
+    url = f"jdbc:derby:memory:tree_{uuid.uuid4().hex[:8]};create=true"
+    served = run_tree_publish_job(spark, [root], work_path(spark, "backup"), "20260910_020000", url, "files", {})
+    rows = served.collect()
+    assert len(rows) == 12
+    assert {r["file_name"] for r in rows} >= {"a.txt", ".hidden", "_SUCCESS", "é.log"}
