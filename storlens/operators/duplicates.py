@@ -99,14 +99,18 @@ def candidate_groups(hashed_files: DataFrame) -> DataFrame:
     )
 
 
-def mark_candidates(hashed_files: DataFrame) -> DataFrame:
+def mark_candidates(hashed_files: DataFrame, only=None) -> DataFrame:
     """Add ``is_candidate``: another file of the snapshot has equal size and
-    equal sampled hash (null equal to null). One row per file, none dropped."""
-    groups = candidate_groups(hashed_files).select(
+    equal sampled hash (null equal to null). One row per input row, none
+    dropped. With ``only`` (a condition), rows failing it neither count in
+    the groups nor become candidates."""
+    members = hashed_files if only is None else hashed_files.filter(only)
+    groups = candidate_groups(members).select(
         _group_key(*SNAPSHOT_KEY, "size_bytes", "partial_hash").alias("_gk"),
         F.lit(True).alias("is_candidate"),
     )
-    keyed = hashed_files.withColumn("_gk", _group_key(*SNAPSHOT_KEY, "size_bytes", "partial_hash"))
+    key = _group_key(*SNAPSHOT_KEY, "size_bytes", "partial_hash")
+    keyed = hashed_files.withColumn("_gk", key if only is None else F.when(only, key))
     return (
         keyed.join(groups, "_gk", "left")
         .withColumn("is_candidate", F.coalesce(F.col("is_candidate"), F.lit(False)))

@@ -51,9 +51,12 @@ def resolve_symlinks(listed: DataFrame, unrolled_hops: int = 4) -> DataFrame:
         "path",
         F.when(F.col("link_target").isNotNull(), link_target_path()).alias("target"),
     )
+    # only listed rows that some link points at take part in the join; the
+    # link side is small, so this semi-join keeps the listing in place
+    wanted = links.select("scan_id", "target").where(F.col("target").isNotNull()).distinct()
     targets = listed.select(
         "scan_id", F.col("path").alias("target"), F.col("kind").alias("target_kind")
-    )
+    ).join(wanted, ["scan_id", "target"], "left_semi")
     edges = materialize(links.join(targets, ["scan_id", "target"], "left"))
     hop = edges.select(
         "scan_id",

@@ -86,30 +86,38 @@ def effective_entries(landed: Landed, runs: DataFrame | None = None) -> tuple[Da
     return runs, entries
 
 
-def hash_files(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) -> DataFrame:
-    """Regular files of the entries with ``partial_hash``, ``is_candidate`` and
-    ``full_hash`` (plus ``content_bytes``) following the duplicate funnel."""
+def hash_entries(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) -> DataFrame:
+    """All entries with ``partial_hash``, ``is_candidate``, ``full_hash`` and
+    ``content_bytes`` following the duplicate funnel; only regular files
+    get hashes, links and other entries keep nulls (a link is never hashed).
+
+    The entries meet the (much smaller) blob fingerprints once, and the
+    candidate groups once; no second join of the entries with themselves.
+    """
     settings = runs.select("scan_id", "min_hash_bytes", "sample_bytes")
     blobs = file_blobs.join(settings.select("scan_id", "sample_bytes"), "scan_id")
     fingerprints = blob_fingerprints(blobs, F.col("sample_bytes"))
-    files = entries.filter(F.col("kind") == "file").join(
-        settings.select("scan_id", "min_hash_bytes"), "scan_id"
+    with_settings = entries.join(settings.select("scan_id", "min_hash_bytes"), "scan_id")
+    sampled = with_partial_hashes(with_settings, fingerprints).withColumn(
+        "partial_hash", F.when(F.col("kind") == "file", F.col("partial_hash"))
     )
-    marked = mark_candidates(with_partial_hashes(files, fingerprints))
+    marked = mark_candidates(sampled, only=F.col("kind") == "file")
     return attach_full_hashes(marked)
 
 
+def hash_files(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) -> DataFrame:
+    """Regular files of the entries with ``partial_hash``, ``is_candidate`` and
+    ``full_hash`` (plus ``content_bytes``) following the duplicate funnel."""
+    return hash_entries(entries.filter(F.col("kind") == "file"), runs, file_blobs)
+
+
 def snapshot_parts(landed: Landed, with_hashes: bool = True, runs: DataFrame | None = None) -> SnapshotParts:
     runs, entries = effective_entries(landed, runs)
     base = entries
     hashed = None
     if with_hashes:
-        hashed = hash_files(entries, runs, landed.file_blobs)
-        base = entries.join(
-            hashed.select("scan_id", "path", "partial_hash", "full_hash"),
-            ["scan_id", "path"],
-            "left",
-        )
+        base = hash_entries(entries, runs, landed.file_blobs)
+        hashed = base.filter(F.col("kind") == "file")
     else:
         base = base.withColumn("partial_hash", F.lit(None).cast("string")).withColumn(
             "full_hash", F.lit(None).cast("string")
