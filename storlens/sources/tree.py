@@ -3,8 +3,8 @@
 The walk is a breadth-first frontier of directories held in a DataFrame.
 Each level is spread over the cluster (``repartition``), every task lists
 its directories with ``os.scandir`` and emits child directories (the next
-frontier) and non-directory names. Each level is checkpointed, so the
-driver only learns whether the next frontier is empty. Stat calls are then
+frontier) and non-directory names. Each level's listing is materialised
+once, so the driver only learns whether the next frontier is empty. Stat calls are then
 spread again by path, so one huge directory is listed by one task but
 stat'ed by many. Bytes are read only for hashing, with ranged reads for the
 sampled fingerprint and chunked reads for the full digest, only of the
@@ -148,10 +148,8 @@ def walk(
     while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
         listed = materialize(frontier.repartition(n).mapInPandas(_list_level(root_set), LISTING_DDL))
         names.append(listed.filter(F.col("entry_kind") != "dir"))
-        frontier = materialize(
-            listed.filter(F.col("entry_kind") == "dir").select(
-                "scan_root", F.col("name_path").alias("dir_path"), (F.col("level") + 1).alias("level")
-            )
+        frontier = listed.filter(F.col("entry_kind") == "dir").select(
+            "scan_root", F.col("name_path").alias("dir_path"), (F.col("level") + 1).alias("level")
         )
         dirs.append(frontier)
         depth += 1
@@ -306,3 +304,11 @@ def machine_directories(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("id").alias("gid"), F.col("name").alias("group_name")
     )
     return users, groups
+
+
+def stat_manifest(paths: DataFrame, reject_path: str, num_partitions: int | None = None) -> DataFrame:
+    """Stat a user's manifest of paths; paths that fail are also written, with
+    their error, to the reject table at ``reject_path``. Returns every row."""
+    stats = materialize(stat_paths(paths, num_partitions))
+    stats.filter(F.col("error").isNotNull()).select("path", "error").write.mode("append").parquet(reject_path)
+    return stats
