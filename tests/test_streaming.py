@@ -119,3 +119,41 @@ def test_temp_file_churn(spark):
             _event(7, "/u", "create", 0, size=1), _event(8, "/u", "delete", 3601)]
     out = ev.temp_file_churn(spark.createDataFrame(rows, FS_EVENTS_SCHEMA)).collect()
     assert [(r["path"], r["lifetime_seconds"]) for r in out] == [("/t", 3600)]
+
+
+def test_live_inventory_over_several_batches_and_a_restart(spark):
+    rnd = random.Random(3)
+    rows, eid = [], 0
+    paths = [f"/w/{i}" for i in range(5)]
+    for _ in range(90):
+        eid += 1
+        op = rnd.choice(["create", "modify", "chmod", "delete", "rename", "chown"])
+        t = rnd.randint(0, 4000)
+        p = rnd.choice(paths)
+        dest = rnd.choice(paths) if op == "rename" else None
+        if dest == p:
+            dest = p + ".moved"
+        size = None if op in ("delete", "chmod") else rnd.randint(0, 50)
+        rows.append(_event(eid, p, op, t, dest=dest, size=size))
+    rows += rnd.sample(rows, 8)  # made-up redeliveries
+    chunks = [rows[i::4] for i in range(4)]  # each file mixes early and late events
+    base = work_path(spark, "live-test")
+    src = base + "/in"
+    for i, chunk in enumerate(chunks[:2]):
+        _write(spark, src, f"part{i}", chunk)
+
+    def stream():
+        return spark.readStream.schema(FS_EVENTS_SCHEMA).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(src)
+
+    ev.live_inventory(stream(), base + "/log", base + "/state", base + "/ck")
+    for i, chunk in enumerate(chunks[2:], start=2):
+        _write(spark, src, f"part{i}", chunk)
+    state = ev.live_inventory(stream(), base + "/log", base + "/state", base + "/ck")
+    got = {(r["host"], r["path"]): r for r in state.collect()}
+    want = _brute_force_state(rows)
+    assert set(got) == set(want)
+    for k, (vals, upd) in want.items():
+        r = got[k]
+        assert [r["size_bytes"], r["mtime"], r["uid"], r["gid"], r["st_mode"]] == [naive(v) for v in vals], k
+        assert r["updated_at"] == naive(upd)
