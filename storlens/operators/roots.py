@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import ancestors, is_at_or_under, parent_path, strip_trailing_slashes
+from ..functions.paths import ancestors, parent_path, strip_trailing_slashes
 
 
 def normalized_roots(scan_runs: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,7 +69,3 @@ def scan_coverage(scan_runs: DataFrame, fs_entries: DataFrame) -> DataFrame:
     )
     return roots.join(reached, ["scan_id", "root"], "left_anti").select("scan_id", "host", "scan_date", "root")
 
-
-def reaches(path_col, root_col):
-    """Column: the path equals the root or lies below it."""
-    return is_at_or_under(path_col, root_col)

@@ -1,12 +1,8 @@
 """Streaming jobs on small event files the tests write (made-up events)."""
 
 import datetime as dt
-import os
 import random
 
-import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from storlens.session import work_path
 from storlens.sources.landed import FS_EVENTS_SCHEMA
