@@ -131,3 +131,13 @@ def test_tree_publish_fills_backup_and_serving_table(spark, golden):
     rows = served.collect()
     assert len(rows) == 12
     assert {r["file_name"] for r in rows} >= {"a.txt", ".hidden", "_SUCCESS", "é.log"}
+
+
+def test_same_rows_for_any_partition_count(spark, golden):
+    root, _ = golden
+    runs = [
+        sorted(tuple(r) for r in tree.scan_files(spark, [root, root + "/d1"], num_partitions=n).collect())
+        for n in (1, 3, 16)
+    ]
+    assert runs[0] == runs[1] == runs[2]
+    assert len(runs[0]) == 12
