@@ -10,7 +10,7 @@ the chain ends it as a ``cycle``.
 
 The listing is joined once to the link targets; every further hop is a join
 of the (small) set of unfinished chains with the link table only, so deep
-chains never rescan the listing. The driver only learns whether any chain is
+chains never rescan the listing. The Spark driver only learns whether any chain is
 still unfinished.
 """
 

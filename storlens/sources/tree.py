@@ -4,7 +4,7 @@ The walk is a breadth-first frontier of directories held in a DataFrame.
 Each level is spread over the cluster (``repartition``), every task lists
 its directories with ``os.scandir`` and emits child directories (the next
 frontier) and non-directory names. Each level's listing is materialised
-once, so the driver only learns whether the next frontier is empty. Stat calls are then
+once, so the Spark driver only learns whether the next frontier is empty. Stat calls are then
 spread again by path, so one huge directory is listed by one task but
 stat'ed by many. Bytes are read only for hashing, with ranged reads for the
 sampled fingerprint and chunked reads for the full digest, only of the
