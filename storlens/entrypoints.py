@@ -242,81 +242,100 @@ def scan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per extension in each snapshot."""
     return reports.count_by_extension(_snapshot(spark, tables_dir))
 
 
 def usage_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per owner in each snapshot."""
     return reports.usage_by_owner(_snapshot(spark, tables_dir))
 
 
 def usage_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per group in each snapshot."""
     return reports.usage_by_group(_snapshot(spark, tables_dir))
 
 
 def daily_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts, files and bytes per scan date across the fleet."""
     return reports.daily_scans(_snapshot(spark, tables_dir))
 
 
 def host_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's files, bytes, largest file and owners per scan date."""
     return reports.host_usage(_snapshot(spark, tables_dir))
 
 
 def storage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes below every directory subtree of each snapshot."""
     return reports.storage_usage(_snapshot(spark, tables_dir))
 
 
 def top_largest_files(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k largest files of each snapshot, ties broken by path."""
     return reports.top_largest_files(_snapshot(spark, tables_dir), k)
 
 
 def top_files_per_owner(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Each owner's k largest files in each snapshot."""
     return reports.top_files_per_owner(_snapshot(spark, tables_dir), k)
 
 
 def small_file_hotspots(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Directories holding the most files directly, per snapshot."""
     return reports.small_file_hotspots(_snapshot(spark, tables_dir), k)
 
 
 def extension_owner_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes by owner and extension with subtotals, per scan date."""
     return reports.extension_owner_cube(_snapshot(spark, tables_dir))
 
 
 def size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per power-of-two size bucket in each snapshot."""
     return reports.size_histogram(_snapshot(spark, tables_dir))
 
 
 def large_files(spark: SparkSession, tables_dir: str, threshold_bytes: int = reports.GIB) -> DataFrame:
+    """Snapshot rows at or above the size threshold."""
     return reports.large_files(_snapshot(spark, tables_dir), threshold_bytes)
 
 
 def filter_inventory(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:
+    """Snapshot rows meeting every given owner, extension, directory and date condition."""
     params = {**DEFAULT_FILTER, **conditions}
     return reports.filter_inventory(_snapshot(spark, tables_dir, with_hashes=True), **params)
 
 
 def stale_files(spark: SparkSession, tables_dir: str, days: int = 365) -> DataFrame:
+    """Per owner, files not modified for a long time before their scan."""
     landed = _landed(spark, tables_dir)
     snap = snapshot_rows(landed, with_hashes=False)
     return reports.stale_files(snap, effective_runs(landed.scan_runs), days)
 
 
 def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile size per snapshot."""
     return reports.approx_size_quantiles(_snapshot(spark, tables_dir))
 
 
 def growth_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's stored bytes per scan date and the change since the previous date."""
     return trends.growth_by_owner(_snapshot(spark, tables_dir))
 
 
 def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line fit of each host's daily totals and its value 30 days on."""
     return trends.capacity_forecast(_snapshot(spark, tables_dir))
 
 
 def growth_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host-days whose change departs sharply from the host's other changes."""
     return trends.growth_anomalies(_snapshot(spark, tables_dir))
 
 
 def fastest_growing_directories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each host's subtrees that grew most between its first and last scans."""
     return trends.fastest_growing_directories(_snapshot(spark, tables_dir), k)
 
 
@@ -324,42 +343,50 @@ def fastest_growing_directories(spark: SparkSession, tables_dir: str, k: int = 1
 
 
 def scan_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's rows, repeats, errors, stragglers, duration and effectiveness."""
     landed = _landed(spark, tables_dir)
     return health.scan_health(landed.scan_runs, landed.fs_entries)
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable entries per host, day and error, across all runs."""
     landed = _landed(spark, tables_dir)
     return health.reject_report(landed.scan_runs, landed.fs_entries)
 
 
 def approx_distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct paths per host and day, all runs included."""
     landed = _landed(spark, tables_dir)
     return health.approx_distinct_paths(landed.scan_runs, landed.fs_entries)
 
 
 def unknown_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and group ids in use that the directories do not know."""
     landed = _landed(spark, tables_dir)
     _, entries = effective_entries(landed)
     return health.unknown_ids(entries, landed.accounts, landed.account_groups)
 
 
 def permission_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular files that are world-writable, setuid, setgid or have no permission bits."""
     _, entries = _entries(spark, tables_dir)
     return health.permission_audit(entries)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths added, removed or changed between a host's consecutive scans."""
     runs, entries = _entries(spark, tables_dir)
     return changes.snapshot_diff(entries, runs)
 
 
 def permission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths whose mode bits or owning ids changed between consecutive scans."""
     runs, entries = _entries(spark, tables_dir)
     return changes.permission_changes(entries, runs)
 
 
 def new_large_files(spark: SparkSession, tables_dir: str, threshold_bytes: int = changes.GIB) -> DataFrame:
+    """Files that became large since the previous scan: new or grown past the threshold."""
     runs, entries = _entries(spark, tables_dir)
     return changes.new_large_files(entries, runs, threshold_bytes)
 
