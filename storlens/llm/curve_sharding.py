@@ -81,6 +81,12 @@ def _as_number(df: DataFrame, name: str) -> Column:
     return F.conv(F.substring(first, 1, 14), 16, 10).cast("double")
 
 
+def _level(value: Column, cuts: list[float]) -> Column:
+    """How many cut points lie below the value; 0 for null."""
+    below = F.size(F.filter(F.lit([float(c) for c in cuts] or [0.0]), lambda cut: cut < value))
+    return F.when(value.isNull(), 0).otherwise(below)
+
+
 def shard(df: DataFrame, dims: list[str], shards: int, ties: list[str], bits: int = 5) -> DataFrame:
     """``df`` with ``curve`` (place on the curve), ``shard`` and ``slot`` (place in the shard).
 
@@ -90,10 +96,7 @@ def shard(df: DataFrame, dims: list[str], shards: int, ties: list[str], bits: in
     numbers = {name: _as_number(df, name) for name in dims}
     cuts_at = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = df.agg(F.count("*").alias("n"), *[F.percentile_approx(x, cuts_at, 10_000).alias(name) for name, x in numbers.items()]).first()
-    levels = [
-        F.coalesce(F.size(F.filter(F.lit(cuts[name] or [0.0]), lambda c, x=x: c < x)), F.lit(0)) if cuts[name] else F.lit(0)
-        for name, x in numbers.items()
-    ]
+    levels = [_level(x, cuts[name] or []) for name, x in numbers.items()]
     placed = place_in_order(df.withColumn("curve", hilbert_index(levels, bits)), "curve", *ties)
     cut = placed.withColumn("shard", F.expr(f"cast(position * {shards}L div {max(cuts['n'], 1)}L as int)"))
     first = F.expr(f"(shard * {cuts['n']}L + {shards - 1}L) div {shards}L")

@@ -3,8 +3,9 @@
 Every document draws an exponential key divided by its quality weight
 (Efraimidis and Spirakis, 2006); in ascending order of the keys, any prefix of
 a source is a weighted sample of it. A source whose budget exceeds its size is
-taken whole as often as that fits; the rest of the budget is the prefix of the
-source that comes closest to it.
+taken whole as often as that fits; the rest of the budget is filled with the
+documents that fit in order, and the gap that this leaves with the one further
+document that closes it best.
 
 Defined results: null sources form a source of their own; documents without
 words have size 0 and are never taken; repeated rows are drawn separately but
@@ -61,6 +62,31 @@ def source_targets(sizes: DataFrame, epochs: int = 3, weights: tuple[int, ...] =
     return level.withColumn("target", target).select("source", "source_size", "source_start", "target")
 
 
+def _join_source(df: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Add what is known of each row's source; a null source is one too."""
+    return df.join(by_source.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+
+
+def _fill(budgeted: DataFrame, skips: int = 3) -> DataFrame:
+    """Mark with ``fits`` the documents that fill the rest of their source's budget in order.
+
+    Where a document is too long for what is left, it is skipped and the next
+    ones may still fit; the third such document ends the selection.
+    """
+    here = F.struct("position", "size")
+    before = F.aggregate(F.filter("skipped", lambda s: s["position"] < F.col("position")), F.lit(0).cast("long"), lambda a, s: a + s["size"])
+    passed = F.exists("skipped", lambda s: s["position"] == F.col("position"))
+    fits = (F.col("size") > 0) & ~passed & (F.col("until") - before <= F.col("rest"))
+    none = F.filter(F.array(here), lambda s: F.lit(False))
+    marked = budgeted.withColumn("skipped", none).withColumn("fits", fits).withColumn("before", before)
+    for _ in range(skips):
+        too_long = F.min(F.when((F.col("size") > 0) & ~F.col("fits") & ~passed, here))
+        state = marked.groupBy("source").agg(F.first("skipped").alias("skipped"), too_long.alias("next"))
+        state = state.select("source", F.when(F.col("next").isNull(), F.col("skipped")).otherwise(F.array_append("skipped", F.col("next"))).alias("skipped"))
+        marked = _join_source(budgeted, state).withColumn("fits", fits).withColumn("before", before)
+    return marked.withColumn("until", F.col("until") - F.col("before")).drop("skipped", "before")
+
+
 def mix(docs: DataFrame, seed: int = 17, epochs: int = 3, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """How often the mix takes each document: one row per document.
 
@@ -76,11 +102,20 @@ def mix(docs: DataFrame, seed: int = 17, epochs: int = 3, weights: tuple[int, ..
     )
     targets = source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")), epochs, weights)
     ordered = place_in_order(measured, F.asc_nulls_last("source"), "draw", "doc_id", "row_key", running="size")
-    joined = ordered.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    joined = _join_source(ordered, targets)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") - whole * F.col("source_size")
-    middle = F.col("size_before") - F.col("source_start") + F.col("size") / 2
-    copies = F.when(F.col("size") > 0, whole + (middle <= rest).cast("long")).otherwise(0)
-    return joined.withColumn("copies", F.least(copies, F.lit(epochs)).cast("int")).select(
+    budgeted = materialize(
+        joined.withColumn("whole", whole)
+        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+        .withColumn("until", F.col("size_before") - F.col("source_start") + F.col("size"))
+    )
+    budgeted = _fill(budgeted)
+    filled = budgeted.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("until"))), F.lit(0)).alias("filled"))
+    gap = F.abs(F.col("size") - (F.col("rest") - F.col("filled")))
+    closer = ~F.col("fits") & (F.col("size") > 0) & (gap < F.col("rest") - F.col("filled"))
+    last = _join_source(budgeted, filled).filter(closer).groupBy("source").agg(F.min_by("position", F.struct(gap, "position")).alias("last"))
+    chosen = F.col("fits") | F.coalesce(F.col("position") == F.col("last"), F.lit(False))
+    copies = F.when(F.col("size") > 0, F.col("whole") + chosen.cast("long")).otherwise(0).cast("int")
+    return _join_source(budgeted, last).withColumn("copies", copies).select(
         "doc_id", "row_key", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
