@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import curve_sharding, exact_dedup, source_mixing
+from ..session import materialize
+from . import curve_sharding, exact_dedup, sequence_packing, source_mixing
 from .rows import text_or_empty
 
 
@@ -23,11 +24,18 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"), "keep_locator")
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    return sequence_packing.pack(documents(spark, tables_dir), capacity=1024)
+
+
 def curve_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
     """The shard and slot of each document on a curve through source, language and size."""
     text = F.encode(text_or_empty(), "UTF-8")
-    measured = documents(spark, tables_dir).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "source", "lang"
+    measured = materialize(
+        documents(spark, tables_dir).select(
+            "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "source", "lang"
+        )
     )
     placed = curve_sharding.shard(measured, ["source", "lang", "size"], shards, ["size", "doc_id", "text_crc32"])
     return placed.select(
