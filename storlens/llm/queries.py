@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import curve_sharding, exact_dedup, sequence_packing, source_mixing
+from . import curve_sharding, exact_dedup, quality_outliers, sequence_packing, source_mixing
 from .rows import text_or_empty
 
 
@@ -24,6 +24,14 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"), "keep_locator")
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts they go by."""
+    judged = quality_outliers.judge(documents(spark, tables_dir))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     return sequence_packing.pack(documents(spark, tables_dir), capacity=1024)
