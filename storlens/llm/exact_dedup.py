@@ -1,10 +1,10 @@
 """Exact deduplication with keyed streaming state that never expires.
 
 Each document arrives as a digest of its text, its id and a locator (the file
-that holds it). A streaming aggregation keeps one entry per digest in a
-disk-backed state store: the document that stays, where its text lies and how
+that holds it). A stream of arrivals keeps one entry per digest in a state
+table on shared storage: the document that stays, where its text lies and how
 many arrived. Later runs over the same state folder continue from it, so a
-text seen long ago still counts. Every hit is then checked byte by byte
+text seen long ago still counts, and a lost executor loses no state. Every hit is then checked byte by byte
 against the text of the document that stays; texts that only share a digest
 are told apart.
 
@@ -24,8 +24,6 @@ from pyspark.sql.window import Window
 from ..session import materialize, work_path
 from .rows import text_or_empty
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_COLUMNS = ["digest", "kept", "group_size"]
 #: Members of one group that are checked against one copy of the text that stays.
 CHECKED_TOGETHER = 5_000
 
@@ -48,32 +46,24 @@ def arrivals(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> Da
 def update_state(spark: SparkSession, arrivals_dir: str, state_dir: str) -> DataFrame:
     """Feed new files of ``arrivals_dir`` to the state; return it per digest.
 
-    The state survives in ``state_dir``: a second call reads only files that
-    came since. A batch that is run again after a failure overwrites its own
-    output.
+    The state is a table in ``state_dir`` to which every micro-batch adds its
+    entries; entries of one digest are merged as they are read. It survives
+    there: a second call reads only files that came since. A batch that is run
+    again after a failure overwrites its own entries.
     """
-    session = spark.newSession()
-    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
-        session.conf.set(key, spark.conf.get(key))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    incoming = session.readStream.schema(spark.read.parquet(arrivals_dir).schema).parquet(arrivals_dir)
-    state = incoming.groupBy("digest").agg(
-        F.max(F.struct("doc_id", "row", "locator")).alias("kept"), F.count("*").alias("group_size")
-    )
-    changed = f"{state_dir}/changed"
-    query = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{changed}/batch={n}"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = state.select(*STATE_COLUMNS).schema
-    latest = spark.read.schema(schema.add("batch", "long")).parquet(changed)
-    if latest.select("batch").distinct().count() > 1:
-        latest = latest.groupBy("digest").agg(F.max_by(F.struct("kept", "group_size"), "batch").alias("s")).select("digest", "s.*")
-    return latest.select(*STATE_COLUMNS)
+    incoming = spark.readStream.schema(spark.read.parquet(arrivals_dir).schema).parquet(arrivals_dir)
+    entries = f"{state_dir}/entries"
+
+    def add(batch: DataFrame, number: int) -> None:
+        seen = batch.groupBy("digest").agg(F.max(F.struct("doc_id", "row", "locator")).alias("kept"), F.count("*").alias("group_size"))
+        seen.write.mode("overwrite").parquet(f"{entries}/batch={number}")
+
+    progress = incoming.writeStream.option("checkpointLocation", f"{state_dir}/progress")
+    progress.foreachBatch(add).trigger(availableNow=True).start().awaitTermination()
+    state = spark.read.option("basePath", entries).parquet(entries)
+    if state.select("batch").distinct().count() > 1:
+        state = state.groupBy("digest").agg(F.max("kept").alias("kept"), F.sum("group_size").alias("group_size"))
+    return state.select("digest", "kept", "group_size")
 
 
 def _same_digest_other_text(docs: DataFrame, grouped: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
