@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import curve_sharding, exact_dedup, quality_outliers, sequence_packing, source_mixing
+from . import curve_sharding, exact_dedup, near_dedup, quality_outliers, sequence_packing, source_mixing
 from .rows import text_or_empty
 
 
@@ -51,6 +51,12 @@ def curve_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> Data
     )
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of each document and which document stays."""
+    found = near_dedup.classify(documents(spark, tables_dir))
+    return found.select("doc_id", "class_id", "class_size", "kept")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mixed = source_mixing.mix(documents(spark, tables_dir))
