@@ -82,9 +82,14 @@ def _as_number(df: DataFrame, name: str) -> Column:
 
 
 def _level(value: Column, cuts: list[float]) -> Column:
-    """How many cut points lie below the value; 0 for null."""
-    below = F.size(F.filter(F.lit([float(c) for c in cuts] or [0.0]), lambda cut: cut < value))
-    return F.when(value.isNull(), 0).otherwise(below)
+    """How many cut points lie below the value; 0 for null.
+
+    The value stands in an array of one, so it is computed once and not for
+    every cut point.
+    """
+    points = F.lit([float(cut) for cut in cuts] or [0.0])
+    below = F.transform(F.array(value), lambda v: F.when(v.isNull(), 0).otherwise(F.size(F.filter(points, lambda cut: cut < v))))
+    return F.element_at(below, 1)
 
 
 def shard(df: DataFrame, dims: list[str], shards: int, ties: list[str], bits: int = 5) -> DataFrame:
