@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize, work_path
-from .rows import text_or_empty
+from .rows import identity, text_or_empty
 
 #: Members of one group that are checked against one copy of the text that stays.
 CHECKED_TOGETHER = 5_000
@@ -34,10 +34,11 @@ def sha256(text: Column) -> Column:
 
 
 def arrivals(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """What the state needs of each document: digest, id, row and locator."""
+    """What is noted of each document: id, digest, locator and the row it came in."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         digest(text_or_empty()).alias("digest"),
+        identity(docs).alias("row_key"),
         F.input_file_name().alias("locator"),
         F.monotonically_increasing_id().alias("row"),
     )
@@ -85,7 +86,7 @@ def _same_digest_other_text(docs: DataFrame, grouped: DataFrame, digest: Callabl
 
 
 def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, state_dir: str | None = None) -> DataFrame:
-    """One row per document: doc_id, digest, keep_id, group_size, kept, keep_locator.
+    """One row per document: doc_id, row_key, digest, keep_id, group_size, kept, keep_locator.
 
     ``digest`` may be any hash of the text; equal digests of different texts
     are resolved by grouping those documents by their full text.
@@ -99,17 +100,17 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, st
     grouped = spark.read.schema(arrived.schema).parquet(incoming).join(state, "digest")
     clashes = materialize(_same_digest_other_text(docs, grouped, digest))
     clear = grouped.select(
-        "doc_id", "digest", F.col("kept.doc_id").alias("keep_id"), "group_size",
+        "doc_id", "row_key", "digest", F.col("kept.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("kept.row")).alias("kept"), F.col("kept.locator").alias("keep_locator"),
     )
     if clashes.isEmpty():
         return clear
     text = text_or_empty()
-    alike = docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest(text).alias("digest"), text.alias("text"), F.input_file_name().alias("locator"))
+    alike = docs.select(F.col("doc_id").cast("long").alias("doc_id"), identity(docs).alias("row_key"), digest(text).alias("digest"), text.alias("text"), F.input_file_name().alias("locator"))
     alike = alike.join(clashes, "digest", "left_semi")
     equal = Window.partitionBy("digest", "text")
     split = alike.select(
-        "doc_id", "digest", F.max("doc_id").over(equal).alias("keep_id"), F.count("*").over(equal).alias("group_size"),
+        "doc_id", "row_key", "digest", F.max("doc_id").over(equal).alias("keep_id"), F.count("*").over(equal).alias("group_size"),
         (F.row_number().over(equal.orderBy(F.desc_nulls_last("doc_id"))) == 1).alias("kept"),
         F.first("locator").over(equal.orderBy(F.desc_nulls_last("doc_id"))).alias("keep_locator"),
     )

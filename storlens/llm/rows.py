@@ -58,3 +58,20 @@ def place_in_order(df: DataFrame, *order: str | Column, running: str | None = No
     if running:
         numbered = numbered.withColumn(f"{running}_before", F.col("_sum") + F.col("_here"))
     return numbered.drop("_at", "_block", "_here", *sums)
+
+
+def rows_kept(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` (doc_id, row_key, kept; one per row) keeps.
+
+    Rows equal in every column that :func:`identity` covers share their
+    verdict; with ``once`` only one of them stays.
+    """
+    keys = verdicts.groupBy("doc_id", "row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    keys = materialize(keys.filter("kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"), "times"))
+    keyed = docs.withColumn("_row", identity(docs))
+    here = keyed["doc_id"].eqNullSafe(keys["_id"]) & (keyed["_row"] == keys["_key"])
+    repeated = keys.filter(F.col("times") > 1)
+    if not once or repeated.isEmpty():
+        return keyed.join(keys, here, "left_semi").drop("_row")
+    single = keyed.join(keys.filter(F.col("times") == 1), here, "left_semi")
+    return single.unionByName(keyed.join(repeated, here, "left_semi").dropDuplicates(["doc_id", "_row"])).drop("_row")
