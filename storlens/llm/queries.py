@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import curve_sharding, exact_dedup, near_dedup, quality_outliers, sequence_packing, source_mixing
+from . import curve_sharding, exact_dedup, language_profiles, near_dedup, quality_outliers, sequence_packing, source_mixing, web_archives
 from .rows import text_or_empty
 
 
@@ -18,6 +18,27 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/pages.parquet")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document by profiles learned from four fifths of them.
+
+    A fifth, by a hash of the id, is held out so that accuracy can be measured.
+    """
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+    docs = documents(spark, tables_dir)
+    profiles = language_profiles.learn(docs.filter(~held_out).select("text", "lang"))
+    return language_profiles.predict(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages hold, in the order of URL and time."""
+    index = web_archives.archive(pages(spark, tables_dir))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     found = exact_dedup.deduplicate(documents(spark, tables_dir))
