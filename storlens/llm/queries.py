@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import curve_sharding, exact_dedup, language_profiles, near_dedup, quality_outliers, sequence_packing, source_mixing, web_archives
+from . import curve_sharding, exact_dedup, language_profiles, main_text, near_dedup, quality_outliers, sequence_packing, source_mixing, web_archives
 from .rows import text_or_empty
 
 
@@ -33,6 +33,13 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_profiles.predict(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    table = pages(spark, tables_dir)
+    texts = main_text.extract(table, main_text.fit(table))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the archives of all pages hold, in the order of URL and time."""
     index = web_archives.archive(pages(spark, tables_dir))
