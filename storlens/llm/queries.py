@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import curve_sharding, exact_dedup, language_profiles, main_text, near_dedup, quality_outliers, sequence_packing, source_mixing, web_archives
+from . import curve_sharding, exact_dedup, language_profiles, main_text, near_dedup, private_data, quality_outliers, sequence_packing, source_mixing, web_archives
 from .rows import text_or_empty
 
 
@@ -60,6 +60,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest cover the usual formats."""
+    found = private_data.find(documents(spark, tables_dir))
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(F.encode(private_data.listed(F.col("certain")), "UTF-8"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, private_data.KINDS), digest, private_data.listed(F.col("spans")).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     return sequence_packing.pack(documents(spark, tables_dir), capacity=1024)
