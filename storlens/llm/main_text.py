@@ -161,9 +161,13 @@ def padded(pages: list[np.ndarray], labels: list[np.ndarray] | None = None) -> t
     return x, there, y
 
 
+#: Words of a path that mark a part of its own, also inside an article.
+APART = {word for names in OTHER_PARTS for word in names.split()} - {word for names in MAIN_PARTS for word in names.split()} - set("ul ol site top bar list bottom".split())
+
+
 def in_main_part(block: Block) -> bool:
     """Whether a block lies in the article of a page that marks it as such."""
-    return any(name in block.path for name in ("article", "main")) and not {"nav", "aside", "footer", "form"} & set(block.path)
+    return not {"article", "main"}.isdisjoint(block.path) and APART.isdisjoint(block.path)
 
 
 def layouts(sample: list[list[Block]], number: int, seed: int = 11) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -5,8 +5,8 @@ A sketch holds, for each of many hash functions, the two runs with the least
 hash in the order in which they stand in the text (order min-hash, Marcais et
 al. 2019), so texts meet in a bucket if they share runs in the same order.
 Members of a bucket are compared with one of them, by an edit distance over
-words within a band; those that differ from it try again among themselves for
-as long as that finds links. Linked texts form classes.
+words within a band; linked texts form classes. Members that stay apart from it
+try again among themselves for as long as that joins classes.
 
 Equal texts are one text from the start, and a bucket gives one pair per
 member, so groups of thousands of copies stay linear.
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..session import materialize
 from .rows import identity, text_or_empty
@@ -88,32 +89,39 @@ def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return min(int(row[len(b) - len(a) + wide]), most + 1)
 
 
-def anchored_edits(a: np.ndarray, b: np.ndarray) -> int:
-    """An alignment's edits: runs that stand once in both texts match, all between them is rewritten."""
-    runs = [windows(x, RUN) for x in (a, b)]
-    once = [np.unique(x, return_index=True, return_counts=True) for x in runs]
-    _, i, j = np.intersect1d(once[0][0][once[0][2] == 1], once[1][0][once[1][2] == 1], assume_unique=True, return_indices=True)
-    i, j = once[0][1][once[0][2] == 1][i], once[1][1][once[1][2] == 1][j]
-    order = np.argsort(i)
-    i, j = i[order], j[order]
-    if len(i):
-        rising = (j == np.maximum.accumulate(j)) & (j == np.minimum.accumulate(j[::-1])[::-1])
-        i, j = i[rising], j[rising]
+def single_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that stand once in a text, ascending, and where they start."""
+    runs, at, times = np.unique(windows(words, RUN), return_index=True, return_counts=True)
+    return runs[times == 1], at[times == 1]
+
+
+def anchored_edits(a: np.ndarray, b: np.ndarray, once: tuple[np.ndarray, np.ndarray] | None = None) -> int:
+    """An alignment's edits: runs that stand once in ``a`` match, all between them is rewritten."""
+    known, at = once or single_runs(a)
+    runs = windows(b, RUN)
+    if not len(known) or not len(runs):
+        return max(len(a), len(b))
+    place = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+    j = np.flatnonzero(known[place] == runs)
+    i = at[place[j]]
+    rising = (i == np.maximum.accumulate(i)) & (i == np.minimum.accumulate(i[::-1])[::-1])
+    i, j = i[rising], j[rising]
     if not len(i):
         return max(len(a), len(b))
-    turn = np.abs(np.diff(i) - np.diff(j))
-    between = np.maximum(np.maximum(np.diff(i), np.diff(j)) - RUN, 0)
-    inner = np.where((turn > 0) & (np.minimum(np.diff(i), np.diff(j)) < RUN), turn + RUN, np.maximum(between, turn))
+    step_i, step_j = np.diff(i), np.diff(j)
+    turn = np.abs(step_i - step_j)
+    apart = np.maximum(np.maximum(step_i, step_j) - RUN, turn)
+    inner = np.where((turn > 0) & (np.minimum(step_i, step_j) < RUN), turn + RUN, apart)
     return int(inner.sum() + max(i[0], j[0]) + max(len(a) - i[-1], len(b) - j[-1]) - RUN)
 
 
-def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+def similar(a: np.ndarray, b: np.ndarray, least: float, once: tuple[np.ndarray, np.ndarray] | None = None) -> bool:
     """Whether at most ``1 - least`` of the longer text's words have to change."""
     longer = max(len(a), len(b))
     most = int((1 - least) * longer + 1e-9)
     if abs(len(a) - len(b)) > most:
         return False
-    if anchored_edits(a, b) <= most:
+    if anchored_edits(a, b, once) <= most:
         return True
     values, counts = np.unique(np.concatenate((a, b)), return_inverse=True)
     shared = np.minimum(np.bincount(counts[: len(a)], minlength=len(values)), np.bincount(counts[len(a) :], minlength=len(values))).sum()
@@ -121,16 +129,17 @@ def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, row_key, digest of the text and its sketch, for every document."""
+    """doc_id, row_key, digest of the text, its number of words and sketch, for every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [order_sketch(word_hashes(as_bytes(text.as_py()))) for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "row_key", "digest", "sketch"])
+            words = [word_hashes(as_bytes(text.as_py())) for text in batch.column(3)]
+            found = [pa.array([len(w) for w in words], pa.int64()), pa.array([order_sketch(w) for w in words], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *found], ["doc_id", "row_key", "digest", "words", "sketch"])
 
     text = text_or_empty()
     rows = docs.select(F.col("doc_id").cast("long"), identity(docs).alias("row_key"), F.unhex(F.md5(F.encode(text, "UTF-8"))).alias("digest"), text.alias("text"))
-    return rows.mapInArrow(sketch, "doc_id long, row_key long, digest binary, sketch array<long>")
+    return rows.mapInArrow(sketch, "doc_id long, row_key long, digest binary, words long, sketch array<long>")
 
 
 def compare(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -145,13 +154,14 @@ def compare(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     right = texts.join(placed, texts["number"] == placed["b"]).select("a", "part", "b", F.col("text").alias("text_b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, words = None, None
+        last, words, once = None, None, None
         for batch in batches:
             keep = []
             for a, text_a, text_b in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
                 if a != last:
                     last, words = a, word_hashes(as_bytes(text_a.as_py()))
-                keep.append(similar(words, word_hashes(as_bytes(text_b.as_py())), least))
+                    once = single_runs(words)
+                keep.append(similar(words, word_hashes(as_bytes(text_b.as_py())), least, once))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return left.join(right, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
@@ -175,13 +185,36 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
+def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
+    """Those pairs whose texts are not in one class yet."""
+    of = lambda side: label.select(F.col("number").alias(side), F.col("class").alias(f"class_{side}"), F.col("words").alias(f"words_{side}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").filter(F.col("class_a") != F.col("class_b"))
+
+
+def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes after ``links`` between texts join some of them."""
+    between = _apart(links, label).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    merged = components(between).select(F.col("number").alias("class"), F.col("class").alias("into"))
+    return materialize(label.join(merged, "class", "left").select("number", "words", F.coalesce("into", "class").alias("class")))
+
+
+def _next_pairs(pairs: DataFrame, label: DataFrame, pivots: int = 8) -> DataFrame:
+    """The next comparisons in each bucket: of members still apart with the first of them."""
+    met = pairs.join(_apart(pairs.select("a", "b").distinct(), label).select("a", "b", F.lit(True).alias("apart")), ["a", "b"], "left")
+    members = met.groupBy("bucket", "b").agg(F.count("*").alias("n"), F.count("apart").alias("apart")).filter(F.col("n") == F.col("apart"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("b"))
+    left = materialize(members.select("bucket", "b", place.alias("place")))
+    first = left.filter(F.col("place") <= pivots).select("bucket", F.col("b").alias("a"))
+    return left.join(first, "bucket").filter(F.col("a") < F.col("b")).select("bucket", "a", "b")
+
+
 def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: doc_id, row_key, class_id, class_size and kept.
 
     ``class_id`` is the largest doc_id of the class, whose document stays.
     """
     sketched = materialize(sketches(docs))
-    distinct = sketched.groupBy("digest").agg(F.first("sketch").alias("sketch")).withColumn("number", F.monotonically_increasing_id())
+    distinct = sketched.groupBy("digest").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")).withColumn("number", F.monotonically_increasing_id())
     numbered = materialize(distinct)
     buckets = numbered.select("number", F.explode("sketch").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("number").alias("a")).filter(F.col("n") > 1)
@@ -190,18 +223,19 @@ def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
     digest = F.unhex(F.md5(F.encode(text_or_empty(), "UTF-8"))).alias("digest")
     needed = numbered.join(wanted, "number", "left_semi").select("digest", "number")
     texts = materialize(docs.select(digest, text_or_empty().alias("text")).join(needed, "digest").groupBy("number").agg(F.first("text").alias("text")))
-    links = None
+    label = materialize(numbered.join(wanted, "number").select("number", "words", F.col("number").alias("class")))
+    compared = None
     while True:
-        pairs = open_pairs.select("a", "b").distinct()
+        most = (1 - least) * F.greatest("words_a", "words_b") + 1e-9
+        pairs = _apart(open_pairs, label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b").distinct()
+        pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         found = materialize(compare(pairs, texts, least))
-        links = found if links is None else links.unionByName(found)
-        left = open_pairs.join(found, ["a", "b"], "left_anti").select("bucket", "b")
-        again = left.groupBy("bucket").agg(F.count("*").alias("n"), F.min("b").alias("a")).filter(F.col("n") > 1)
         if found.isEmpty():
             break
-        open_pairs = materialize(left.join(again, "bucket").filter(F.col("b") != F.col("a")).select("bucket", "a", "b"))
-    label = components(links)
-    classes = sketched.join(numbered.select("digest", "number"), "digest").join(label, "number", "left")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        label = _joined(label, found)
+        open_pairs = materialize(_next_pairs(open_pairs, label))
+    classes = sketched.join(numbered.select("digest", "number"), "digest").join(label.select("number", "class"), "number", "left")
     classes = materialize(classes.select("doc_id", "row_key", F.coalesce("class", "number").alias("class")))
     size = classes.groupBy("class").agg(F.max(F.struct("doc_id", "row_key")).alias("stays"), F.count("*").alias("class_size"))
     kept = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("row_key") == F.col("stays.row_key"))
