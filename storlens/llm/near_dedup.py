@@ -4,9 +4,11 @@ Every text is cut into runs of five words, each labelled with its occurrence.
 A sketch holds, for each of many hash functions, the two runs with the least
 hash in the order in which they stand in the text (order min-hash, Marcais et
 al. 2019), so texts meet in a bucket if they share runs in the same order.
-Members of a bucket are compared with one of them, by an edit distance over
-words within a band; linked texts form classes. Members that stay apart from it
-try again among themselves for as long as that joins classes.
+Members of a bucket are compared with the first of them, by an edit distance
+over words within a band; linked texts form classes. A bucket that still holds
+several classes, as one of a common passage does, is split by a further number
+of the sketches and its parts are compared alike, until two such turns in a row
+join nothing.
 
 Equal texts are one text from the start, and a bucket gives one pair per
 member, so groups of thousands of copies stay linear.
@@ -24,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..session import materialize
 from .rows import identity, text_or_empty
@@ -198,14 +199,16 @@ def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(label.join(merged, "class", "left").select("number", "words", F.coalesce("into", "class").alias("class")))
 
 
-def _next_pairs(pairs: DataFrame, label: DataFrame, pivots: int = 8) -> DataFrame:
-    """The next comparisons in each bucket: of members still apart with the first of them."""
-    met = pairs.join(_apart(pairs.select("a", "b").distinct(), label).select("a", "b", F.lit(True).alias("apart")), ["a", "b"], "left")
-    members = met.groupBy("bucket", "b").agg(F.count("*").alias("n"), F.count("apart").alias("apart")).filter(F.col("n") == F.col("apart"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("b"))
-    left = materialize(members.select("bucket", "b", place.alias("place")))
-    first = left.filter(F.col("place") <= pivots).select("bucket", F.col("b").alias("a"))
-    return left.join(first, "bucket").filter(F.col("a") < F.col("b")).select("bucket", "a", "b")
+def _with_first(members: DataFrame) -> DataFrame:
+    """Pairs of each member of a bucket (``bucket``, ``number``) with the first one: ``a``, ``b``."""
+    first = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("number").alias("a")).filter(F.col("n") > 1)
+    return members.join(first, "bucket").filter(F.col("number") != F.col("a")).select("a", F.col("number").alias("b"))
+
+
+def _still_mixed(members: DataFrame, label: DataFrame) -> DataFrame:
+    """Members of those buckets that hold more than one class."""
+    classes = members.join(label.select("number", "class"), "number").groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    return members.join(classes.filter(F.col("least") < F.col("most")), "bucket", "left_semi")
 
 
 def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -216,25 +219,32 @@ def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sketched = materialize(sketches(docs))
     distinct = sketched.groupBy("digest").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")).withColumn("number", F.monotonically_increasing_id())
     numbered = materialize(distinct)
-    buckets = numbered.select("number", F.explode("sketch").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("number").alias("a")).filter(F.col("n") > 1)
-    open_pairs = materialize(buckets.join(shared, "bucket").filter(F.col("number") != F.col("a")).select("bucket", "a", F.col("number").alias("b")))
-    wanted = open_pairs.select(F.col("b").alias("number")).union(open_pairs.select("a")).distinct()
+    buckets = numbered.select("number", F.posexplode("sketch").alias("place", "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    members = materialize(buckets.join(shared, "bucket", "left_semi"))
+    wanted = members.select("number").distinct()
     digest = F.unhex(F.md5(F.encode(text_or_empty(), "UTF-8"))).alias("digest")
-    needed = numbered.join(wanted, "number", "left_semi").select("digest", "number")
-    texts = materialize(docs.select(digest, text_or_empty().alias("text")).join(needed, "digest").groupBy("number").agg(F.first("text").alias("text")))
-    label = materialize(numbered.join(wanted, "number").select("number", "words", F.col("number").alias("class")))
-    compared = None
-    while True:
+    needed = materialize(numbered.join(wanted, "number", "left_semi"))
+    known = needed.select("digest", "number")
+    texts = materialize(docs.select(digest, text_or_empty().alias("text")).join(known, "digest").groupBy("number").agg(F.first("text").alias("text")))
+    label = needed.select("number", "words", F.col("number").alias("class"))
+    compared, turn, in_vain = None, 0, 0
+    while in_vain < 2:
         most = (1 - least) * F.greatest("words_a", "words_b") + 1e-9
-        pairs = _apart(open_pairs, label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b").distinct()
+        together = members.select("bucket", "number")
+        if turn:
+            other = F.element_at("sketch", F.pmod(F.col("place") + turn, F.size("sketch")) + 1)
+            together = members.join(needed.select("number", "sketch"), "number").select(F.xxhash64("bucket", other).alias("bucket"), "number")
+        pairs = _apart(_with_first(together).distinct(), label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b")
         pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         found = materialize(compare(pairs, texts, least))
+        compared, turn = pairs if compared is None else compared.unionByName(pairs), turn + 1
         if found.isEmpty():
-            break
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        label = _joined(label, found)
-        open_pairs = materialize(_next_pairs(open_pairs, label))
+            in_vain += 1
+        else:
+            in_vain = 0
+            label = _joined(label, found)
+            members = materialize(_still_mixed(members, label))
     classes = sketched.join(numbered.select("digest", "number"), "digest").join(label.select("number", "class"), "number", "left")
     classes = materialize(classes.select("doc_id", "row_key", F.coalesce("class", "number").alias("class")))
     size = classes.groupBy("class").agg(F.max(F.struct("doc_id", "row_key")).alias("stays"), F.count("*").alias("class_size"))
