@@ -19,19 +19,11 @@ from .operators import changes, duplicates, inventory, owners, roots
 from .operators.scans import effective_runs, listed_entries
 from .operators.symlinks import resolve_symlinks
 from .plans import health, jobs, reports, trends
-from .plans.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_DDL, effective_entries, hash_files, snapshot_rows
+from .plans.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_DDL, effective_entries, hash_files, snapshot_parts, snapshot_rows
 from .session import work_path
 from .sources import jdbc, snapshots
 from .sources.landed import Landed, read_landed
 
-DEFAULT_FILTER = {
-    "owners": None,
-    "extensions": [".log", ".csv", ""],
-    "directory": "/srv/data/",
-    "from_date": "2026-09-03",
-    "to_date": "2026-09-08",
-}
-
 
 def _landed(spark: SparkSession, tables_dir: str) -> Landed:
     return Landed.load(spark, tables_dir)
@@ -41,10 +33,10 @@ def _snapshot(spark: SparkSession, tables_dir: str, with_hashes: bool = False) -
     return snapshot_rows(_landed(spark, tables_dir), with_hashes=with_hashes)
 
 
-def _hashed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _hashed_files(spark: SparkSession, tables_dir: str, digests: bool = True) -> DataFrame:
     landed = _landed(spark, tables_dir)
     runs, entries = effective_entries(landed)
-    return hash_files(entries, runs, landed.file_blobs)
+    return hash_files(entries, runs, landed.file_blobs, digests)
 
 
 def _entries(spark: SparkSession, tables_dir: str):
@@ -90,14 +82,14 @@ def content_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(size, sampled hash) groups of two or more files per snapshot."""
-    return duplicates.candidate_groups(_hashed_files(spark, tables_dir)).select(
+    return duplicates.candidate_groups(_hashed_files(spark, tables_dir, digests=False)).select(
         "host", "scan_date", "size_bytes", "partial_hash", "file_count"
     )
 
 
 def mark_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file with its sampled hash and whether it is a duplicate candidate."""
-    return _hashed_files(spark, tables_dir).select(
+    return _hashed_files(spark, tables_dir, digests=False).select(
         "host", "scan_date", "path", "size_bytes", "partial_hash", "is_candidate"
     )
 
@@ -118,7 +110,7 @@ def confirmed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate groups with first path and potential savings, no full hash needed."""
-    return duplicates.duplicate_candidates(_hashed_files(spark, tables_dir))
+    return duplicates.duplicate_candidates(_hashed_files(spark, tables_dir, digests=False))
 
 
 def duplicate_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,10 +293,20 @@ def large_files(spark: SparkSession, tables_dir: str, threshold_bytes: int = rep
     return reports.large_files(_snapshot(spark, tables_dir), threshold_bytes)
 
 
-def filter_inventory(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:
-    """Snapshot rows meeting every given owner, extension, directory and date condition."""
-    params = {**DEFAULT_FILTER, **conditions}
-    return reports.filter_inventory(_snapshot(spark, tables_dir, with_hashes=True), **params)
+def filter_inventory(
+    spark: SparkSession,
+    tables_dir: str,
+    owners: list[str] | None = None,
+    extensions: list[str] | None = None,
+    directory: str | None = None,
+    from_date: dt.date | str | None = None,
+    to_date: dt.date | str | None = None,
+) -> DataFrame:
+    """Snapshot rows meeting every given owner, extension, directory and date
+    condition; only the runs within the dates are read."""
+    landed = _landed(spark, tables_dir)
+    runs = reports.within_dates(effective_runs(landed.scan_runs), from_date, to_date)
+    return reports.filter_inventory(snapshot_parts(landed, runs=runs).rows, owners, extensions, directory)
 
 
 def stale_files(spark: SparkSession, tables_dir: str, days: int = 365) -> DataFrame:
@@ -394,12 +396,17 @@ def new_large_files(spark: SparkSession, tables_dir: str, threshold_bytes: int =
 def migration_diff(
     spark: SparkSession, tables_dir: str, source_host: str | None = None, target_host: str | None = None
 ) -> DataFrame:
-    """Source and target default to the first two host names in code point order."""
-    runs, entries = _entries(spark, tables_dir)
+    """Files missing, extra or of another size on the target host.
+
+    A host that is not given is the first other one in code point order.
+    """
+    landed = _landed(spark, tables_dir)
+    runs = effective_runs(landed.scan_runs)
     if source_host is None or target_host is None:
-        hosts = [r["host"] for r in runs.select("host").distinct().orderBy("host").limit(2).collect()]
-        source_host = source_host or hosts[0]
-        target_host = target_host or hosts[-1]
+        hosts = [r["host"] for r in runs.select("host").distinct().orderBy("host").limit(3).collect()]
+        source_host = source_host or next((h for h in hosts if h != target_host), None)
+        target_host = target_host or next((h for h in hosts if h != source_host), None)
+    runs, entries = effective_entries(landed, runs.filter(F.col("host").isin(source_host, target_host)))
     return changes.migration_diff(entries, runs, source_host, target_host)
 
 
@@ -492,15 +499,18 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_dashboard(spark, table, f"{base}/reports", effective_runs(landed.scan_runs))
 
 
-def snapshot_restart(spark: SparkSession, tables_dir: str, dates_per_start: int = 3) -> DataFrame:
-    """Run the snapshot job in bounded starts (at most ``dates_per_start``
-    dates each) until a start finds nothing left to write, as after stops
-    and restarts; returns the table read back."""
+def snapshot_restart(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Resume the snapshot job over a table that a stopped run left behind.
+
+    Without a ``table_path``, the job first writes every second scan date, as
+    if it had been stopped then. The start that follows computes only the
+    dates that are missing or whose input changed; returns the table read back.
+    """
     base = work_path(spark, "snapshots")
-    table = f"{base}/inventory"
+    table, rejects = table_path or f"{base}/inventory", f"{table_path or base}/_rejects"
     landed = _landed(spark, tables_dir)
-    while True:
-        run = jobs.run_snapshot_job(spark, landed, table, f"{base}/rejects", max_dates=dates_per_start)
-        if not run.written and not run.emptied:
-            break
+    if table_path is None:
+        dates = sorted(r["scan_date"] for r in landed.scan_runs.select("scan_date").distinct().collect())
+        jobs.run_snapshot_job(spark, landed, table, rejects, dates[::2])
+    jobs.run_snapshot_job(spark, landed, table, rejects)
     return jobs.read_snapshot_table(spark, table)

@@ -27,9 +27,11 @@ from ..functions.hashing import content_digest, sample_fingerprint
 SNAPSHOT_KEY = ["host", "scan_date"]
 
 
-def blob_fingerprints(file_blobs: DataFrame, sample_bytes=4096) -> DataFrame:
+def blob_fingerprints(file_blobs: DataFrame, sample_bytes=4096, digests: bool = True) -> DataFrame:
     """One row per distinct ``(scan_id, path)`` of readable content.
 
+    Without ``digests`` the full hash is null and never computed.
+
     Hashes are computed before the de-duplicating shuffle, so only hex
     digests and lengths cross the network, never file bytes. ``sample_bytes``
     is an int or a column (e.g. a run's setting joined beforehand). Rows with
@@ -41,7 +43,7 @@ def blob_fingerprints(file_blobs: DataFrame, sample_bytes=4096) -> DataFrame:
         "path",
         F.length("content").cast("bigint").alias("content_bytes"),
         sample_fingerprint("content", sample_bytes).alias("partial_hash"),
-        content_digest("content").alias("full_hash"),
+        (content_digest("content") if digests else F.lit(None).cast("string")).alias("full_hash"),
     )
     return hashed.groupBy("scan_id", "path").agg(
         F.min(F.struct("content_bytes", "partial_hash", "full_hash")).alias("h")

@@ -8,15 +8,22 @@ the dashboard reads small precomputed tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import duplicates
 from ..sources.snapshots import read_snapshots
 from . import reports, trends
 from .snapshot import SNAPSHOT_DDL
 
 
 def report_tables(snapshot: DataFrame, runs: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every dashboard report over the given snapshot rows."""
+    """Every dashboard report over the given snapshot rows.
+
+    Duplicates go by the stored hashes, so only files that have one count.
+    """
     out = {
+        "duplicate_candidates": duplicates.duplicate_candidates(snapshot.filter(F.col("partial_hash").isNotNull())),
+        "confirmed_duplicates": duplicates.confirmed_duplicates(snapshot),
         "count_by_extension": reports.count_by_extension(snapshot),
         "usage_by_owner": reports.usage_by_owner(snapshot),
         "usage_by_group": reports.usage_by_group(snapshot),

@@ -177,11 +177,16 @@ def filter_inventory(
     if directory is not None:
         d = directory[:-1] if directory.endswith("/") and directory != "/" else directory
         out = out.filter(is_under("path", F.lit(d)))
+    return within_dates(out, from_date, to_date)
+
+
+def within_dates(df: DataFrame, from_date: dt.date | str | None, to_date: dt.date | str | None) -> DataFrame:
+    """Rows whose ``scan_date`` lies within the dates, both inclusive and optional."""
     if from_date is not None:
-        out = out.filter(F.col("scan_date") >= F.lit(from_date).cast("date"))
+        df = df.filter(F.col("scan_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
-        out = out.filter(F.col("scan_date") <= F.lit(to_date).cast("date"))
-    return out
+        df = df.filter(F.col("scan_date") <= F.lit(to_date).cast("date"))
+    return df
 
 
 def stale_files(snapshot: DataFrame, runs: DataFrame, days: int = 365) -> DataFrame:

@@ -86,7 +86,7 @@ def effective_entries(landed: Landed, runs: DataFrame | None = None) -> tuple[Da
     return runs, entries
 
 
-def hash_entries(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) -> DataFrame:
+def hash_entries(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame, digests: bool = True) -> DataFrame:
     """All entries with ``partial_hash``, ``is_candidate``, ``full_hash`` and
     ``content_bytes`` following the duplicate funnel; only regular files
     get hashes, links and other entries keep nulls (a link is never hashed).
@@ -96,7 +96,7 @@ def hash_entries(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) ->
     """
     settings = runs.select("scan_id", "min_hash_bytes", "sample_bytes")
     blobs = file_blobs.join(settings.select("scan_id", "sample_bytes"), "scan_id")
-    fingerprints = blob_fingerprints(blobs, F.col("sample_bytes"))
+    fingerprints = blob_fingerprints(blobs, F.col("sample_bytes"), digests)
     with_settings = entries.join(settings.select("scan_id", "min_hash_bytes"), "scan_id")
     sampled = with_partial_hashes(with_settings, fingerprints).withColumn(
         "partial_hash", F.when(F.col("kind") == "file", F.col("partial_hash"))
@@ -105,10 +105,11 @@ def hash_entries(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) ->
     return attach_full_hashes(marked)
 
 
-def hash_files(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame) -> DataFrame:
+def hash_files(entries: DataFrame, runs: DataFrame, file_blobs: DataFrame, digests: bool = True) -> DataFrame:
     """Regular files of the entries with ``partial_hash``, ``is_candidate`` and
-    ``full_hash`` (plus ``content_bytes``) following the duplicate funnel."""
-    return hash_entries(entries.filter(F.col("kind") == "file"), runs, file_blobs)
+    ``full_hash`` (plus ``content_bytes``) following the duplicate funnel.
+    Without ``digests`` the funnel stops before the full hash, which is null."""
+    return hash_entries(entries.filter(F.col("kind") == "file"), runs, file_blobs, digests)
 
 
 def snapshot_parts(landed: Landed, with_hashes: bool = True, runs: DataFrame | None = None) -> SnapshotParts:

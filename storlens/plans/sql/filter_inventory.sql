@@ -1,4 +1,2 @@
--- filter_inventory: reference statement over the snapshot CTE chain
+-- filter_inventory without conditions: every snapshot row
 SELECT * FROM snapshot
-WHERE extension IN ('.log', '.csv', '') AND starts_with(path, '/srv/data/')
-  AND scan_date BETWEEN DATE '2026-09-03' AND DATE '2026-09-08'

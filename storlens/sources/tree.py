@@ -13,7 +13,7 @@ files that need them.
 Executors must see the same file system (a shared mount); for disks local
 to one machine, scan there and analyse the written snapshots centrally.
 Links are never followed while walking: a link to a directory is neither
-reported nor entered. Names that are not valid UTF-8 are reported with
+reported nor entered, unless it is itself a root. Names that are not valid UTF-8 are reported with
 ``\\xNN`` escapes and an ``EILSEQ`` error instead of failing the task.
 """
 
@@ -43,6 +43,8 @@ RAW_DDL = (
 )
 HASH_DDL = "path string, partial_hash string, full_hash string"
 CHUNK_BYTES = 4 * 1024 * 1024
+#: Names a listing task holds before it passes them on.
+LISTED_TOGETHER = 20_000
 
 
 def _clean_name(path: str) -> tuple[str, str | None]:
@@ -77,8 +79,9 @@ def _normalise_root(root: str) -> str:
 
 def resolve_roots(spark: SparkSession, roots: list[str]) -> DataFrame:
     """Level-0 frontier: each distinct root as typed (trailing '/' removed);
-    a root that is a regular file stands for its parent directory and a
-    missing root gives nothing. Checked on an executor."""
+    a root that is a link to a directory is entered, one that is a regular
+    file stands for its parent directory and a missing root gives nothing.
+    Checked on an executor."""
     names = sorted({_normalise_root(r) for r in roots})
     df = spark.createDataFrame([(r,) for r in names], "root string")
 
@@ -86,7 +89,7 @@ def resolve_roots(spark: SparkSession, roots: list[str]) -> DataFrame:
         for pdf in batches:
             out = []
             for r in pdf["root"]:
-                if os.path.isdir(r) and not os.path.islink(r):
+                if os.path.isdir(r):
                     out.append((r, r, 0))
                 elif os.path.isfile(r):
                     parent = os.path.dirname(r) or "/"
@@ -97,6 +100,8 @@ def resolve_roots(spark: SparkSession, roots: list[str]) -> DataFrame:
 
 
 def _list_level(root_set: frozenset[str]):
+    columns = ["scan_root", "dir_path", "level", "name_path", "entry_kind", "error"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
@@ -104,6 +109,9 @@ def _list_level(root_set: frozenset[str]):
                 try:
                     with os.scandir(dir_path) as it:
                         for entry in it:
+                            if len(rows) >= LISTED_TOGETHER:
+                                yield pd.DataFrame(rows, columns=columns)
+                                rows = []
                             child = entry.path
                             name, bad = _clean_name(child)
                             if bad:
@@ -123,9 +131,7 @@ def _list_level(root_set: frozenset[str]):
                                 rows.append((scan_root, dir_path, level, child, "entry", _error_text(exc)))
                 except OSError as exc:
                     rows.append((scan_root, dir_path, level, dir_path, "unlistable", _error_text(exc)))
-            yield pd.DataFrame(
-                rows, columns=["scan_root", "dir_path", "level", "name_path", "entry_kind", "error"]
-            )
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
@@ -140,8 +146,8 @@ def walk(
     reached with its level below its root, and every non-directory name
     (plus names that could not be listed or decoded, with their error)."""
     n = num_partitions or spark.sparkContext.defaultParallelism
-    root_set = frozenset(_normalise_root(r) for r in roots)
     frontier = materialize(resolve_roots(spark, roots))
+    root_set = frozenset(r["scan_root"] for r in frontier.select("scan_root").collect())
     dirs = [frontier]
     names = []
     depth = 0

@@ -68,5 +68,5 @@ def test_drift_statuses_are_consistent(spark, sf0001):
             assert r["scan_size"] is None
         if r["status"] == "size_differs":
             assert r["scan_size"] != r["live_size"]
-    assert drift.select("host", "path").distinct().count() == len(rows)
+    assert drift.select("host", "scan_date", "path").distinct().count() == len(rows)
     assert drift.filter(F.col("path").isNull()).count() == 0

@@ -48,8 +48,9 @@ def test_write_replaces_only_the_written_date(spark, landed):
 def test_restart_ends_like_one_run(spark, landed):
     base = work_path(spark, "restart")
     table, rejects = base + "/inventory", base + "/rejects"
-    first = jobs.run_snapshot_job(spark, landed, table, rejects, max_dates=2)
-    assert len(first.written) == 2
+    two = [dt.date(2026, 9, 2), dt.date(2026, 9, 5)]
+    first = jobs.run_snapshot_job(spark, landed, table, rejects, dates=two)
+    assert first.written == two
     # a stopped attempt leaves a hidden staging folder behind; readers ignore it
     os.makedirs(table.replace("file:", "") + "/.spark-staging-stopped/scan_date=2026-09-09", exist_ok=True)
     second = jobs.run_snapshot_job(spark, landed, table, rejects)
@@ -61,6 +62,33 @@ def test_restart_ends_like_one_run(spark, landed):
     assert _sorted(stored) == _sorted(expected.select(*stored.columns))
 
 
+def test_a_failed_write_is_repeated(spark, landed, monkeypatch):
+    base = work_path(spark, "stopped")
+    day = [dt.date(2026, 9, 3)]
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "record_commits", lambda *_: (_ for _ in ()).throw(OSError("stopped for the test")))
+        with pytest.raises(OSError):
+            jobs.run_snapshot_job(spark, landed, base + "/inventory", base + "/rejects", dates=day)
+    assert jobs.run_snapshot_job(spark, landed, base + "/inventory", base + "/rejects", dates=day).written == day
+
+
+def test_fingerprints_change_with_the_input_of_their_date_only(spark, landed):
+    def of(changed=landed):
+        return {r["scan_date"]: r["fingerprint"] for r in jobs.date_fingerprints(changed).collect()}
+
+    before = of()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    assert of() == before
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    run = landed.scan_runs.join(landed.file_blobs.select("scan_id"), "scan_id", "left_semi").filter("status = 'ok'").orderBy("scan_id").first()
+    content = F.when(F.col("scan_id") == run["scan_id"], F.lit(b"other")).otherwise(F.col("content"))
+    after = of(Landed(**{**vars(landed), "file_blobs": landed.file_blobs.withColumn("content", content)}))
+    assert {d for d in before if before[d] != after[d]} == {run["scan_date"]}
+    named = landed.accounts.withColumn("user_name", F.concat("user_name", F.lit("2")))
+    assert not set(of(Landed(**{**vars(landed), "accounts": named})).values()) & set(before.values())
+
+
 def test_read_snapshots_range_and_latest(spark, landed):
     base = work_path(spark, "range")
     jobs.run_snapshot_job(spark, landed, base + "/inventory", base + "/rejects")

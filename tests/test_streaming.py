@@ -44,6 +44,22 @@ def test_dedup_survives_redelivery_and_restart(spark):
     rows = {r["event_id"]: r for r in out.collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[2]["received_at"] == naive(T0 + dt.timedelta(seconds=21))
+    # an earlier delivery that a later file brings is the one that counts
+    _write(spark, src, "c", [_event(2, "/y", "create", 20, recv=20, size=7)])
+    rows = {r["event_id"]: r for r in ev.dedup_events(_stream(spark, src), base + "/out", base + "/ck").collect()}
+    assert len(rows) == 3 and rows[2]["received_at"] == naive(T0 + dt.timedelta(seconds=20))
+
+
+def test_drift_compares_each_scan_with_the_state_at_its_start(spark):
+    events = spark.createDataFrame(
+        [_event(1, "/d/a", "create", 10, size=5), _event(2, "/d/b", "create", 20, size=7), _event(3, "/d/a", "modify", 90000, size=6), _event(4, "/d/b", "delete", 90001)],
+        FS_EVENTS_SCHEMA,
+    )
+    first, second = dt.date(2026, 9, 1), dt.date(2026, 9, 2)
+    runs = spark.createDataFrame([("h1", first, T0 + dt.timedelta(seconds=100)), ("h1", second, T0 + dt.timedelta(seconds=100000))], "host string, scan_date date, started_at timestamp")
+    entries = spark.createDataFrame([("h1", first, "/d/a", 5), ("h1", second, "/d/a", 5), ("h1", second, "/d/link", 3), ("h1", second, "/etc/x", 1)], "host string, scan_date date, path string, size_bytes bigint")
+    got = sorted((r["scan_date"], r["path"], r["status"]) for r in ev.snapshot_drift(events, entries, runs).collect())
+    assert got == [(first, "/d/b", "only_live"), (second, "/d/a", "size_differs"), (second, "/d/link", "only_scanned")]
 
 
 def test_write_rates_count_late_events_in_their_hour(spark):
@@ -94,8 +110,6 @@ def test_live_state_matches_brute_force_with_late_and_renamed_events(spark):
         t = rnd.randint(0, 5000)
         p = rnd.choice(paths)
         dest = rnd.choice(paths) if op == "rename" else None
-        if dest == p:
-            dest = p + ".new"
         size = None if op in ("delete", "chmod") else rnd.randint(0, 100)
         rows.append(_event(eid, p, op, t, recv=t + rnd.randint(1, 90000), dest=dest, size=size))
     rows += rnd.sample(rows, 10)  # redeliveries
@@ -127,8 +141,6 @@ def test_live_inventory_over_several_batches_and_a_restart(spark):
         t = rnd.randint(0, 4000)
         p = rnd.choice(paths)
         dest = rnd.choice(paths) if op == "rename" else None
-        if dest == p:
-            dest = p + ".moved"
         size = None if op in ("delete", "chmod") else rnd.randint(0, 50)
         rows.append(_event(eid, p, op, t, dest=dest, size=size))
     rows += rnd.sample(rows, 8)  # made-up redeliveries
