@@ -23,6 +23,7 @@ from .plans.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_DDL, effective_entries, h
 from .session import work_path
 from .sources import jdbc, snapshots
 from .sources.landed import Landed, read_landed
+from .sources.object_store import OBJECT_LISTING_DDL, object_inventory
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> Landed:
@@ -341,6 +342,24 @@ def fastest_growing_directories(spark: SparkSession, tables_dir: str, k: int = 1
     return trends.fastest_growing_directories(_snapshot(spark, tables_dir), k)
 
 
+def object_store_inventory(
+    spark: SparkSession, tables_dir: str, prefixes: list[tuple[str, str]] | None = None, scan_date: dt.date | None = None
+) -> DataFrame:
+    """Inventory rows of the objects under ``(bucket, prefix)`` pairs, by default all.
+
+    Without a ``scan_date``, the report's day is that of its latest object.
+    """
+    listing = spark.read.schema(OBJECT_LISTING_DDL).parquet(f"{tables_dir}/object_listing.parquet")
+    if prefixes is None:
+        roots = listing.select("bucket", F.lit("").alias("prefix")).distinct()
+    else:
+        roots = spark.createDataFrame(prefixes, "bucket string, prefix string")
+    if scan_date is None:
+        latest = listing.agg(F.max(F.unix_micros("last_modified"))).first()[0] or 0
+        scan_date = dt.date(1970, 1, 1) + dt.timedelta(microseconds=latest)
+    return object_inventory(listing, roots, scan_date)
+
+
 # --- scan health and changes -----------------------------------------------
 
 

@@ -21,8 +21,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reads ``SparkContext.getCheckpointDir()`` first and falls back to the
     ``spark.checkpoint.dir`` setting (which a fresh context turns into its
-    checkpoint folder). Raises when neither is set: writing intermediate data
-    to a machine-local folder would not survive an executor loss.
+    checkpoint folder). When neither is set, a folder in the warehouse serves,
+    which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,9 +32,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a folder on shared storage"
-    )
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -9,8 +9,10 @@ optionally ``owner``). This module turns such a listing into the same full
 inventory rows as a directory scan, so every report works on buckets too.
 
 Keys become paths ``/<bucket>/<key>``; the configured prefixes play the part
-of scan roots (``/<bucket>/<prefix>``), the nearest one giving the depth.
-Keys ending in '/' are folder placeholders and are not objects.
+of scan roots, the longest one giving the depth. Object stores give '/' no
+meaning, so a prefix selects every key that starts with its text:
+``logs/2026`` also selects ``logs/2026-01/x``. Empty objects whose key ends in
+'/' are folder placeholders and are left out; reports may repeat rows.
 """
 
 from __future__ import annotations
@@ -20,15 +22,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import ancestors, file_extension, parent_path, path_depth, strip_trailing_slashes
+from ..functions.paths import file_extension, parent_path, part_count
 from ..plans.snapshot import SNAPSHOT_COLUMNS
 
 OBJECT_LISTING_DDL = "bucket string, key string, size_bytes bigint, last_modified timestamp, owner string"
 
 
 def object_paths(listing: DataFrame) -> DataFrame:
-    """Objects with their path; folder placeholders dropped."""
-    return listing.filter(~F.col("key").endswith("/")).withColumn(
+    """Each object once with its path; folder placeholders dropped."""
+    placeholder = F.col("key").endswith("/") & (F.col("size_bytes") == 0)
+    return listing.filter(~placeholder).dropDuplicates(["bucket", "key"]).withColumn(
         "path", F.concat(F.lit("/"), F.col("bucket"), F.lit("/"), F.col("key"))
     )
 
@@ -41,21 +44,20 @@ def object_inventory(
 ) -> DataFrame:
     """Full inventory rows of the objects under the given prefixes.
 
-    ``prefixes`` holds ``bucket, prefix`` ('' for a whole bucket). Each
-    object is kept once, under its nearest (longest) matching prefix, found
-    with an equi-join of the object's ancestor folders to the prefixes, not
-    by comparing every object with every prefix.
+    ``prefixes`` holds ``bucket, prefix`` ('' for a whole bucket). Each object
+    is kept once, under its longest matching prefix, found with an equi-join
+    on the beginnings of its key that are as long as some prefix. Keys have at
+    most 1,024 bytes, so there are few such lengths.
     """
-    objects = object_paths(listing)
-    roots = prefixes.select(
-        strip_trailing_slashes(F.concat(F.lit("/"), F.col("bucket"), F.lit("/"), F.col("prefix"))).alias("root")
-    ).distinct()
-    candidates = objects.select(
-        "*", F.explode(ancestors("path")).alias("root")
-    ).join(roots, "root")
-    nearest = candidates.groupBy("path").agg(F.max(F.struct(F.length("root"), "root")).alias("r"))
+    lengths = [r[0] for r in prefixes.select(F.length("prefix")).distinct().collect()]
+    starts = F.filter(F.lit(lengths or [0]), lambda n: n <= F.length("key"))
+    known = prefixes.select("bucket", F.col("prefix").alias("start")).distinct()
+    candidates = object_paths(listing).withColumn("n", F.explode(starts)).withColumn("start", F.expr("substring(key, 1, n)"))
+    columns = ["key", "path", "size_bytes", "last_modified", "owner"]
+    nearest = candidates.join(known, ["bucket", "start"]).groupBy("bucket", "key").agg(F.max(F.struct("n", *columns[1:])).alias("o"))
+    rows = nearest.select("key", "o.*")
     owner = F.coalesce(F.col("owner"), F.lit(""))
-    rows = objects.join(nearest, "path").select(
+    rows = rows.select(
         F.lit(host).alias("host"),
         F.lit(scan_date).alias("scan_date"),
         "path",
@@ -66,7 +68,7 @@ def object_inventory(
         F.lit("").alias("group"),
         F.lit("0o0").alias("mode"),
         file_extension("path").alias("extension"),
-        path_depth("path", F.col("r.root")).alias("depth"),
+        part_count(F.expr("substring(key, n + 1)")).cast("bigint").alias("depth"),
         parent_path("path").alias("parent_path"),
         F.lit(None).cast("string").alias("partial_hash"),
         F.lit(None).cast("string").alias("full_hash"),

@@ -24,3 +24,14 @@ def test_nearest_prefix_and_placeholders(spark):
     assert rows["/logs/app/2026/a.LOG"]["extension"] == ".log"
     assert rows["/logs/app/x.tar.gz"]["depth"] == 1 and rows["/logs/app/x.tar.gz"]["owner"] == "svc"
     assert rows["/data/c.csv"]["parent_path"] == "/data"
+
+
+def test_prefixes_are_plain_text_and_repeated_rows_count_once(spark):
+    t = dt.datetime(2026, 9, 1)
+    listing = spark.createDataFrame(
+        [("logs", key, 1, t, None) for key in ("logs/2026-01/x", "logs/2026-01/x", "logs/2026/y", "LOGS/2026/z", "kept/")],
+        "bucket string, key string, size_bytes bigint, last_modified timestamp, owner string",
+    )
+    under = lambda prefix: sorted(r["path"] for r in object_inventory(listing, spark.createDataFrame([("logs", prefix)], "bucket string, prefix string"), dt.date(2026, 9, 2)).collect())
+    assert under("logs/2026") == ["/logs/logs/2026-01/x", "/logs/logs/2026/y"]
+    assert under("kept") == ["/logs/kept/"]

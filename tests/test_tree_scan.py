@@ -84,6 +84,20 @@ def test_file_root_scans_its_parent_and_missing_root_nothing(spark, golden):
     root, _ = golden
     assert tree.scan_files(spark, [root + "/a.txt"]).count() == 12
     assert tree.scan_files(spark, [root + "/no/such/dir"]).count() == 0
+    # a file root inside another root repeats nothing
+    paths = [r["path"] for r in tree.scan_files(spark, [root, root + "/d1/at.bin"]).collect()]
+    assert len(paths) == len(set(paths)) == 12
+
+
+def test_a_root_that_is_a_link_is_entered_but_no_link_below_it(spark):
+    base = tempfile.mkdtemp(prefix="mounted-")
+    os.makedirs(base + "/volume/sub")
+    with open(base + "/volume/sub/.f", "wb") as fh:
+        fh.write(b"abc")
+    os.symlink(base + "/volume", base + "/root")
+    os.symlink(base + "/volume", base + "/volume/again")
+    rows = tree.scan_files(spark, [base + "/root"]).collect()
+    assert [(r["scan_root"], r["path"], r["size_bytes"]) for r in rows] == [(base + "/root", base + "/root/sub/.f", 3)]
 
 
 def test_links_fifo_and_levels(spark):
