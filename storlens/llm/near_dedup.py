@@ -5,13 +5,14 @@ A sketch holds, for each of many hash functions, the two runs with the least
 hash in the order in which they stand in the text (order min-hash, Marcais et
 al. 2019), so texts meet in a bucket if they share runs in the same order.
 Members of a bucket are compared with the first of them, by an edit distance
-over words within a band; linked texts form classes. A bucket that still holds
-several classes, as one of a common passage does, is split by a further number
-of the sketches and its parts are compared alike, until two such turns in a row
-join nothing.
+over words; linked texts form classes. Where the others still
+belong to several classes, as in a bucket of a common passage, all of them are
+compared with each other, unless they have met in one class meanwhile. So any
+two similar texts that share a bucket end in one class.
 
-Equal texts are one text from the start, and a bucket gives one pair per
-member, so groups of thousands of copies stay linear.
+Equal texts are one text from the start, and most near copies are linked to the
+first of a bucket. Of the pairs that remain, word counts rule out nearly all
+before any alignment, and only links leave a task, at most one per member.
 
 Defined results: a null text equals an empty one; texts without words only
 match equal texts; texts below five words count as one run; repeated rows
@@ -34,6 +35,10 @@ from .words import as_bytes, mixed, windows, word_hashes
 RUN = 5
 #: Pairs that share one copy of the text they are compared with.
 COMPARED_TOGETHER = 2_000
+#: Words in each of the two parts of a bucket that a task compares.
+HELD_TOGETHER = 1_000_000
+#: Counters that the words of a text are spread over to rule out pairs.
+COUNTERS = 512
 
 
 def _seeds(n: int) -> np.ndarray:
@@ -68,26 +73,29 @@ def order_sketch(words: np.ndarray, size: int = 32) -> np.ndarray:
 def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     """Word edits that turn ``a`` into ``b``, or ``most + 1`` if it takes more than ``most``.
 
-    Only alignments within ``most`` words of the diagonal can be that cheap.
+    A column of the table of distances is held as the bits of two integers,
+    where it rises and where it falls (Myers, 1999), so a word of ``b`` takes a
+    few operations on them.
     """
     if abs(len(a) - len(b)) > most:
         return most + 1
-    wide = most + 1
-    shift = np.arange(-wide, wide + 1)
-    far = len(a) + len(b) + 1
-    padded = np.concatenate((np.zeros(wide + 1, dtype=b.dtype), b, np.zeros(len(a) + 2 * wide + 2, dtype=b.dtype)))
-    row = np.where(shift >= 0, shift, far)
-    for i, word in enumerate(a, 1):
-        column = i + shift
-        turned = np.minimum(row + (padded[i : i + len(shift)] != word), np.append(row[1:], far) + 1)
-        turned[(column < 0) | (column > len(b))] = far
-        if i <= wide:
-            turned[wide - i] = i
-        row = np.minimum.accumulate(turned - shift) + shift
-        row[(column < 0) | (column > len(b))] = far
-        if row.min() > most:
+    if not len(a):
+        return len(b)
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    rises, falls, distance = every, 0, len(a)
+    for left, word in zip(range(len(b) - 1, -1, -1), b.tolist()):
+        same = places.get(word, 0)
+        level = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | (every & ~(level | rises)), rises & level
+        distance += bool(up & last) - bool(down & last)
+        if distance - left > most:
             return most + 1
-    return min(int(row[len(b) - len(a) + wide]), most + 1)
+        up, down, same = up << 1 | 1, down << 1, same | falls
+        rises, falls = every & (down | ~(same | up)), every & up & same
+    return distance
 
 
 def single_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,10 +213,68 @@ def _with_first(members: DataFrame) -> DataFrame:
     return members.join(first, "bucket").filter(F.col("number") != F.col("a")).select("a", F.col("number").alias("b"))
 
 
-def _still_mixed(members: DataFrame, label: DataFrame) -> DataFrame:
-    """Members of those buckets that hold more than one class."""
-    classes = members.join(label.select("number", "class"), "number").groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-    return members.join(classes.filter(F.col("least") < F.col("most")), "bucket", "left_semi")
+def _others_apart(members: DataFrame, label: DataFrame) -> DataFrame:
+    """Members but the first of each bucket, with words and class, where these hold more than one class."""
+    first = members.groupBy("bucket").agg(F.min("number").alias("first"))
+    others = members.join(first, "bucket").filter(F.col("number") != F.col("first")).select("bucket", "number").join(label, "number")
+    classes = others.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.sum("words").alias("held"))
+    return others.join(classes.filter(F.col("least") < F.col("most")).select("bucket", "held"), "bucket")
+
+
+def links_among(texts: list[np.ndarray], sketched: np.ndarray, bucket: int, classes: np.ndarray, part: np.ndarray, least: float, closest: bool) -> list[tuple[int, int]]:
+    """Links that join similar texts of different classes; with two parts, only pairs across them count.
+
+    With ``closest``, each text is compared only with the one that its word
+    counts are closest to; else with all whose first common bucket this is. No
+    alignment takes fewer edits than the words that one text has more of, so
+    pairs whose word counts differ too much need none.
+    """
+    size = np.array([len(words) for words in texts])
+    order = np.argsort(size, kind="stable")
+    size, sketched, classes, part = size[order], sketched[order], classes[order], part[order]
+    counts = np.array([np.bincount((texts[k] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) for k in order], dtype=np.int32)
+    across = part.min() < part.max()
+    found = []
+    for a in range(len(order) - 1):
+        end = np.searchsorted(size, size[a] / least + 1, side="right")
+        other = classes[a + 1 : end] != classes[a]
+        if across:
+            other &= part[a + 1 : end] != part[a]
+        near = a + 1 + np.flatnonzero(other)
+        more = (np.abs(counts[near] - counts[a]).sum(axis=1) + size[near] - size[a]) / 2
+        fit = more <= (1 - least) * size[near] + 1e-9
+        near = near[fit][np.argsort(more[fit], kind="stable")]
+        if closest:
+            near = near[:1]
+        else:
+            near = near[sketched[a][(sketched[near] == sketched[a]).argmax(axis=1)] == bucket]
+        once = single_runs(texts[order[a]]) if len(near) else None
+        for b in near:
+            if classes[a] != classes[b] and similar(texts[order[a]], texts[order[b]], least, once):
+                found.append((int(order[a]), int(order[b])))
+                classes[classes == classes[b]] = classes[a]
+    return found
+
+
+def compare_all(members: DataFrame, texts: DataFrame, least: float, closest: bool) -> DataFrame:
+    """Links (a, b) between similar texts of each bucket, as :func:`links_among` finds them.
+
+    A large bucket is cut into parts, and every two parts meet in a task.
+    """
+    parts = F.ceil(F.col("held") / HELD_TOGETHER)
+    placed = members.withColumn("part", F.pmod(F.xxhash64("number"), parts)).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    met = placed.select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "number", "class")
+
+    def link(group: pa.Table) -> pa.Table:
+        number, part, classes = (group.column(name).to_numpy().copy() for name in ("number", "part", "class"))
+        found = []
+        if classes.min() < classes.max() and (group["low"][0] == group["high"][0] or part.min() < part.max()):
+            words = [word_hashes(as_bytes(text.as_py())) for text in group.column("text")]
+            found = links_among(words, np.array(group.column("sketch").to_pylist()), group["bucket"][0].as_py(), classes, part, least, closest)
+        a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": number[a], "b": number[b]})
+
+    return met.join(texts, "number").groupBy("bucket", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -219,7 +285,7 @@ def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sketched = materialize(sketches(docs))
     distinct = sketched.groupBy("digest").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")).withColumn("number", F.monotonically_increasing_id())
     numbered = materialize(distinct)
-    buckets = numbered.select("number", F.posexplode("sketch").alias("place", "bucket"))
+    buckets = numbered.select("number", F.explode("sketch").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     members = materialize(buckets.join(shared, "bucket", "left_semi"))
     wanted = members.select("number").distinct()
@@ -227,24 +293,13 @@ def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
     needed = materialize(numbered.join(wanted, "number", "left_semi"))
     known = needed.select("digest", "number")
     texts = materialize(docs.select(digest, text_or_empty().alias("text")).join(known, "digest").groupBy("number").agg(F.first("text").alias("text")))
+    sketched_texts = texts.join(needed.select("number", "sketch"), "number")
     label = needed.select("number", "words", F.col("number").alias("class"))
-    compared, turn, in_vain = None, 0, 0
-    while in_vain < 2:
-        most = (1 - least) * F.greatest("words_a", "words_b") + 1e-9
-        together = members.select("bucket", "number")
-        if turn:
-            other = F.element_at("sketch", F.pmod(F.col("place") + turn, F.size("sketch")) + 1)
-            together = members.join(needed.select("number", "sketch"), "number").select(F.xxhash64("bucket", other).alias("bucket"), "number")
-        pairs = _apart(_with_first(together).distinct(), label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b")
-        pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
-        found = materialize(compare(pairs, texts, least))
-        compared, turn = pairs if compared is None else compared.unionByName(pairs), turn + 1
-        if found.isEmpty():
-            in_vain += 1
-        else:
-            in_vain = 0
-            label = _joined(label, found)
-            members = materialize(_still_mixed(members, label))
+    most = (1 - least) * F.greatest("words_a", "words_b") + 1e-9
+    pairs = _apart(_with_first(members).distinct(), label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b")
+    label = _joined(label, materialize(compare(materialize(pairs), texts, least)))
+    for closest in (True, False):  # most classes join by the closest texts, which saves comparing the others
+        label = _joined(label, materialize(compare_all(materialize(_others_apart(members, label)), sketched_texts, least, closest)))
     classes = sketched.join(numbered.select("digest", "number"), "digest").join(label.select("number", "class"), "number", "left")
     classes = materialize(classes.select("doc_id", "row_key", F.coalesce("class", "number").alias("class")))
     size = classes.groupBy("class").agg(F.max(F.struct("doc_id", "row_key")).alias("stays"), F.count("*").alias("class_size"))

@@ -1,8 +1,11 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storlens.llm.near_dedup import anchored_edits, classify, edits, similar
+from storlens.llm import near_dedup
+from storlens.llm.near_dedup import anchored_edits, classify, edits, order_sketch, similar
+from storlens.llm.words import as_bytes, word_hashes
 
 from .tables import documents, words
 
@@ -46,5 +49,28 @@ def test_classes_of_copies_and_near_copies(spark):
     assert {r["doc_id"] for r in found.values() if r["kept"]} == {129, 301, 303, 304, 305} | {k for k, _ in other}
 
 
+@pytest.mark.parametrize("held", [1_000_000, 10_000])
+def test_all_pairs_of_a_bucket_count(spark, monkeypatch, held):
+    """Copies with scattered edits, many of them too far from the first of their buckets."""
+    monkeypatch.setattr(near_dedup, "HELD_TOGETHER", held)
+    draw, text = np.random.default_rng(5), words(0, 150).split()
+    copies = []
+    for k in range(300):
+        changed = draw.random(150) < draw.uniform(0.06, 0.14)
+        copies.append(" ".join(f"x{k}_{i}" if c else w for i, (w, c) in enumerate(zip(text, changed))))
+    hashed = [word_hashes(as_bytes(c)) for c in copies]
+    sketched = np.array([order_sketch(h) for h in hashed])
+    label = np.arange(300)
+    for a in range(300):
+        for b in np.flatnonzero((sketched[a] == sketched).any(axis=1)):
+            if label[a] != label[b] and similar(hashed[a], hashed[b], 0.8):
+                label[label == label[b]] = label[a]
+    expected = {frozenset(np.flatnonzero(label == k).tolist()) for k in set(label.tolist())}
+    classes = {}
+    for r in classify(documents(spark, list(enumerate(copies)))).collect():
+        classes.setdefault(r["class_id"], set()).add(r["doc_id"])
+    assert {frozenset(c) for c in classes.values()} == expected
+
+
 def test_empty_table(spark):
     assert classify(documents(spark, [(1, "a")]).limit(0)).count() == 0
