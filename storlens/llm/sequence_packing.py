@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, capacity: int, ranks_file: str, keep_ids: bool
         for batch in batches:
             rows, ids_of = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))

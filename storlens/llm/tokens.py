@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -21,8 +22,11 @@ def default_ranks() -> str:
 def encoding(ranks_file: str) -> tiktoken.Encoding:
     """The encoder of a rank file, loaded once per Python process.
 
-    Strings that look like special tokens are ordinary text.
+    Its special tokens, such as the end of a text, are the added tokens of the
+    tokenizer file (``.json``) that lies beside the rank file.
     """
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as tokenizer:
+        special = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

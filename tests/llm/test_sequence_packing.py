@@ -41,7 +41,7 @@ def test_pieces_hold_the_tokens_of_the_whole_text(spark):
     texts = {1: words(1, 700), 2: None, 3: "", 4: "  a\n\n<|endoftext|> ß漢字😀 12,345", 5: "x" * 30_000, 6: "short"}
     packed = pack(documents(spark, [*texts.items(), (6, "short")]), capacity=256, keep_ids=True)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    assert tokenizer.token_to_id("<|endoftext|>") in tokenizer.encode(texts[4]).ids
     rows = packed.collect()
     for doc_id, text in texts.items():
         pieces = sorted({tuple(r)[1:5] + (tuple(r["ids"]),) for r in rows if r["doc_id"] == doc_id})
