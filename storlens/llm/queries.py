@@ -10,7 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import curve_sharding, exact_dedup, language_profiles, main_text, near_dedup, private_data, quality_outliers, sequence_packing, source_mixing, web_archives
+from . import (
+    curve_sharding,
+    exact_dedup,
+    language_profiles,
+    main_text,
+    near_dedup,
+    passage_dedup,
+    private_data,
+    quality_outliers,
+    sequence_packing,
+    source_mixing,
+    target_resampling,
+    vocabulary_alignment,
+    web_archives,
+)
 from .rows import text_or_empty
 
 
@@ -97,3 +111,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mixed = source_mixing.mix(documents(spark, tables_dir))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def sampled_for_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    drawn = target_resampling.resample(documents(spark, tables_dir), benchmark, longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual these matches are."""
+    return vocabulary_alignment.align(documents(spark, tables_dir))[0]
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 50 words from documents before it."""
+    cleaned = passage_dedup.remove_passages(documents(spark, tables_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))

@@ -60,3 +60,10 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         found = found * _WINDOW + words[k : k + n]
     return mixed(found)
+
+
+def runs(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the run of ``size`` words at each of ``starts``, whatever the size, in one step each."""
+    up, down = _tables(len(words) + 1)
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)))
+    return mixed((sums[starts + size] - sums[starts]) * down[starts])
