@@ -4,8 +4,8 @@ Every document draws an exponential key divided by its quality weight
 (Efraimidis and Spirakis, 2006); in ascending order of the keys, any prefix of
 a source is a weighted sample of it. A source whose budget exceeds its size is
 taken whole as often as that fits; the rest of the budget is filled with the
-documents that fit in order, and the gap that this leaves with the one further
-document that closes it best.
+documents in order up to the first that is too long, and what is then left with
+further documents that fit, down to the one that comes closest to the target.
 
 Defined results: null sources form a source of their own; documents without
 words have size 0 and are never taken; repeated rows are drawn separately but
@@ -67,24 +67,29 @@ def _join_source(df: DataFrame, by_source: DataFrame) -> DataFrame:
     return df.join(by_source.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 
-def _fill(budgeted: DataFrame, skips: int = 3) -> DataFrame:
-    """Mark with ``fits`` the documents that fill the rest of their source's budget in order.
+def _fill(budgeted: DataFrame) -> DataFrame:
+    """Mark with ``fits`` the documents that fill the rest of their source's budget.
 
-    Where a document is too long for what is left, it is skipped and the next
-    ones may still fit; the third such document ends the selection.
+    They are taken in order up to the first that is too long for what is left.
+    This gap is shorter than that document; further documents close it, longer
+    ones first: of each size class (from one power of two to the next) the
+    first in order that can matter, which are no more words than twice the gap.
     """
-    here = F.struct("position", "size")
-    before = F.aggregate(F.filter("skipped", lambda s: s["position"] < F.col("position")), F.lit(0).cast("long"), lambda a, s: a + s["size"])
-    passed = F.exists("skipped", lambda s: s["position"] == F.col("position"))
-    fits = (F.col("size") > 0) & ~passed & (F.col("until") - before <= F.col("rest"))
-    none = F.filter(F.array(here), lambda s: F.lit(False))
-    marked = budgeted.withColumn("skipped", none).withColumn("fits", fits).withColumn("before", before)
-    for _ in range(skips):
-        too_long = F.min(F.when((F.col("size") > 0) & ~F.col("fits") & ~passed, here))
-        state = marked.groupBy("source").agg(F.first("skipped").alias("skipped"), too_long.alias("next"))
-        state = state.select("source", F.when(F.col("next").isNull(), F.col("skipped")).otherwise(F.array_append("skipped", F.col("next"))).alias("skipped"))
-        marked = _join_source(budgeted, state).withColumn("fits", fits).withColumn("before", before)
-    return marked.withColumn("until", F.col("until") - F.col("before")).drop("skipped", "before")
+    in_order = (F.col("size") > 0) & (F.col("until") <= F.col("rest"))
+    gaps = budgeted.groupBy("source").agg((F.max("rest") - F.coalesce(F.max(F.when(in_order, F.col("until"))), F.lit(0))).alias("gap"))
+    later = _join_source(budgeted, gaps).filter((F.col("size") > 0) & ~in_order & (F.col("size") <= F.col("gap")))
+    later = later.select("source", "gap", "size", F.floor(F.log2("size")).alias("class"), F.col("position").alias("turn"))
+    ordered = place_in_order(later, F.asc_nulls_last("source"), F.desc("class"), "turn", running="size")
+    classes = ordered.groupBy("source", "class").agg(F.min("size_before").alias("class_start")).withColumnsRenamed({"source": "name", "class": "of"})
+    near = ordered.join(classes, F.col("source").eqNullSafe(F.col("name")) & (F.col("class") == F.col("of")))
+    near = near.filter(F.col("size_before") - F.col("class_start") <= F.col("gap"))
+    turns = F.array_sort(F.collect_list(F.struct("position", "size", "turn")))
+    start = F.struct(F.max("gap").alias("left"), F.array().cast("array<long>").alias("turns"))
+    take = lambda s, d: F.struct((s["left"] - d["size"]).alias("left"), F.array_append(s["turns"], d["turn"]).alias("turns"))
+    closing = near.groupBy("source").agg(turns.alias("near"), start.alias("start"))
+    closing = closing.select(F.explode(F.aggregate("near", F.col("start"), lambda s, d: F.when(d["size"] <= s["left"], take(s, d)).otherwise(s))["turns"]).alias("turn"))
+    joined = budgeted.join(closing, F.col("position") == F.col("turn"), "left")
+    return joined.withColumn("fits", in_order | F.col("turn").isNotNull()).drop("turn")
 
 
 def mix(docs: DataFrame, seed: int = 17, epochs: int = 3, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -109,12 +114,19 @@ def mix(docs: DataFrame, seed: int = 17, epochs: int = 3, weights: tuple[int, ..
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
         .withColumn("until", F.col("size_before") - F.col("source_start") + F.col("size"))
     )
-    budgeted = _fill(budgeted)
-    filled = budgeted.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("until"))), F.lit(0)).alias("filled"))
-    gap = F.abs(F.col("size") - (F.col("rest") - F.col("filled")))
-    closer = ~F.col("fits") & (F.col("size") > 0) & (gap < F.col("rest") - F.col("filled"))
-    last = _join_source(budgeted, filled).filter(closer).groupBy("source").agg(F.min_by("position", F.struct(gap, "position")).alias("last"))
-    chosen = F.col("fits") | F.coalesce(F.col("position") == F.col("last"), F.lit(False))
+    budgeted = materialize(_fill(budgeted))
+    taken = F.when(F.col("fits"), F.col("size"))
+    filled = budgeted.groupBy("source").agg(
+        (F.max("rest") - F.coalesce(F.sum(taken), F.lit(0))).alias("left"), F.min(F.when(F.col("fits"), F.struct("size", "position"))).alias("least")
+    )
+    # one more document, alone or in place of the shortest one, if that comes closer to the target
+    options = [F.struct(F.abs(F.col("left") - F.col("size") + room).alias("gap"), "position", out.alias("out")) for room, out in (
+        (F.lit(0), F.lit(None).cast("long")), (F.col("least.size"), F.col("least.position")))]
+    closest = F.min(F.when(options[1]["gap"] < options[0]["gap"], options[1]).otherwise(options[0]))
+    others = _join_source(budgeted, filled).filter(~F.col("fits") & (F.col("size") > 0))
+    last = others.groupBy("source", "left").agg(closest.alias("last")).filter("last.gap < left").select("source", "last")
+    here = lambda name: F.coalesce(F.col("position") == F.col(f"last.{name}"), F.lit(False))
+    chosen = (F.col("fits") & ~here("out")) | here("position")
     copies = F.when(F.col("size") > 0, F.col("whole") + chosen.cast("long")).otherwise(0).cast("int")
     return _join_source(budgeted, last).withColumn("copies", copies).select(
         "doc_id", "row_key", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")

@@ -14,7 +14,8 @@ def poured(sizes, weights, most):
         share = left / sum(weights[k] for k in free)
         over = [k for k, size in free.items() if share * weights[k] > most * size]
         for k in over or list(free):
-            targets[k] = most * free.pop(k) if over else share * weights[k]
+            size = free.pop(k)
+            targets[k] = most * size if over else share * weights[k]
             left -= targets[k] if over else 0
     return [targets[k] for k in range(len(sizes))]
 
@@ -44,6 +45,14 @@ def test_taken_words_meet_targets(spark):
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in found))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_short_documents_fill_what_long_ones_leave(spark, seed):
+    lengths = [(k, 100 + k * 37 % 400) for k in range(1500)] + [(5000 + k, 20_000 + 997 * k) for k in range(30)]
+    docs = documents(spark, [(k, "w " * n, "en", "b" if k % 3 else None) for k, n in lengths])
+    for r in mix(docs, seed=seed).groupBy("source").agg({"taken": "sum", "target": "max"}).collect():
+        assert abs(r["sum(taken)"] - r["max(target)"]) <= 100
+
+
 def test_same_draw_in_any_order(spark):
     docs = corpus(spark)
     draw = lambda df: sorted((r["doc_id"], r["row_key"], r["copies"]) for r in mix(df).collect())
