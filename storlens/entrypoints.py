@@ -15,12 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import changes, duplicates, inventory, owners, roots
+from .operators import blocks, changes, duplicates, exposure, inventory, owners, roots
 from .operators.scans import effective_runs, listed_entries
 from .operators.symlinks import resolve_symlinks
-from .plans import health, jobs, reports, trends
+from .plans import health, history, jobs, reports, transfers, trends
 from .plans.snapshot import SNAPSHOT_COLUMNS, SNAPSHOT_DDL, effective_entries, hash_files, snapshot_parts, snapshot_rows
-from .session import work_path
+from .session import materialize, work_path
 from .sources import jdbc, snapshots
 from .sources.landed import Landed, read_landed
 from .sources.object_store import OBJECT_LISTING_DDL, object_inventory
@@ -394,6 +394,18 @@ def permission_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.permission_audit(entries)
 
 
+def exposed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that any local user can change or replace, given all directories above them."""
+    landed = _landed(spark, tables_dir)
+    return exposure.exposed_files(materialize(listed_entries(landed.fs_entries, effective_runs(landed.scan_runs))))
+
+
+def block_dedup_savings(spark: SparkSession, tables_dir: str, block_bytes: int = 4096) -> DataFrame:
+    """Bytes that block-level deduplication would save per host and across the fleet."""
+    landed = _landed(spark, tables_dir)
+    return blocks.dedup_savings(blocks.latest_contents(landed.file_blobs, landed.scan_runs), block_bytes)
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths added, removed or changed between a host's consecutive scans."""
     runs, entries = _entries(spark, tables_dir)
@@ -533,3 +545,29 @@ def snapshot_restart(spark: SparkSession, tables_dir: str, table_path: str | Non
         jobs.run_snapshot_job(spark, landed, table, rejects, dates[::2])
     jobs.run_snapshot_job(spark, landed, table, rejects)
     return jobs.read_snapshot_table(spark, table)
+
+
+# --- copies, archives and transfers of the latest inventory -------------------
+
+
+def backup_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's files with the state of their copies in the object store."""
+    objects = spark.read.schema(OBJECT_LISTING_DDL).parquet(f"{tables_dir}/object_listing.parquet")
+    return transfers.backup_coverage(transfers.latest_files(_landed(spark, tables_dir)), objects)
+
+
+def archive_plan(spark: SparkSession, tables_dir: str, share_percent: int = 20) -> DataFrame:
+    """Each host's longest-unmodified files that free a share of its bytes if archived."""
+    return transfers.archive_plan(materialize(transfers.latest_files(_landed(spark, tables_dir))), share_percent)
+
+
+def migration_batches(spark: SparkSession, tables_dir: str, max_bytes: int = 1 << 30, lists_path: str | None = None) -> DataFrame:
+    """Each host's files in transfer batches; their lists are written below ``lists_path``."""
+    batches = materialize(transfers.migration_batches(transfers.latest_files(_landed(spark, tables_dir)), max_bytes))
+    transfers.write_batches(batches, lists_path or work_path(spark, "transfer-lists"))
+    return batches
+
+
+def inventory_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Extend the stored history of all paths by every scan that it lacks; returns it."""
+    return history.extend_history(spark, _landed(spark, tables_dir), table_path or work_path(spark, "history"))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-LANDED = ["scan_runs", "fs_entries", "file_blobs", "fs_events", "accounts", "account_groups"]
+LANDED = ["scan_runs", "fs_entries", "file_blobs", "fs_events", "accounts", "account_groups", "object_listing"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

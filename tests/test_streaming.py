@@ -3,9 +3,12 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
+from storlens.operators.attribution import attribute_changes
 from storlens.session import work_path
 from storlens.sources.landed import FS_EVENTS_SCHEMA
+from storlens.streaming import bursts
 from storlens.streaming import events as ev
 
 T0 = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
@@ -165,3 +168,53 @@ def test_live_inventory_over_several_batches_and_a_restart(spark):
         r = got[k]
         assert [r["size_bytes"], r["mtime"], r["uid"], r["gid"], r["st_mode"]] == [naive(v) for v in vals], k
         assert r["updated_at"] == naive(upd)
+
+
+def plain_bursts(rows, gap):
+    """Bursts of one host by walking its events in order."""
+    found = []
+    for _, _, path, op, *_, time, _ in sorted({r[0]: r for r in rows}.values(), key=lambda r: r[-2]):
+        if not found or (time - found[-1][-1][0]).total_seconds() >= gap:
+            found.append([])
+        found[-1].append((time, path, op))
+    count = lambda b, op: sum(o == op for *_, o in b)
+    return sorted((naive(b[0][0]), naive(b[-1][0]), len(b), len({p for _, p, _ in b}), count(b, "delete"), count(b, "rename")) for b in found)
+
+
+def test_bursts_grow_and_merge_with_late_events_and_restarts(spark):
+    base = work_path(spark, "bursts-test")
+    pick = random.Random(4)
+    # around midnight, with exact gaps, and in an order that has nothing to do with time
+    rows = [_event(k, f"/p{pick.randint(0, 9)}", pick.choice(["create", "delete", "rename"]), 86400 + pick.randint(-40, 40) * 15) for k in range(40)]
+    other = [_event(100 + k, "/x", "modify", 60 * k, host="h2") for k in range(3)]
+    for k, part in enumerate((rows[:15] + other[:1], rows[15:30] + rows[:5] + other[2:], rows[30:] + other[1:2])):
+        _write(spark, f"{base}/in", str(k), part)
+        found = bursts.change_bursts(_stream(spark, f"{base}/in"), f"{base}/out", f"{base}/ck", gap_seconds=60).collect()
+        seen = {r[0] for j in range(k + 1) for r in (rows[:15], rows[15:30], rows[30:])[j]}
+        assert sorted(tuple(r)[1:] for r in found if r["host"] == "h1") == plain_bursts([r for r in rows if r[0] in seen], 60)
+    assert [r["event_count"] for r in found if r["host"] == "h2"] == [1, 1, 1]
+
+
+def test_changes_go_back_to_the_last_event_of_their_interval(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    days = [dt.date(2026, 9, n) for n in (1, 2, 5)]
+    runs = spark.createDataFrame([("h1", days[0], at(100)), ("h1", days[1], at(90000)), ("h1", days[2], at(400000))], "host string, scan_date date, started_at timestamp")
+    events = spark.createDataFrame(
+        [_event(1, "/a", "create", 100, size=1), _event(2, "/a", "modify", 101, size=1), _event(3, "/a", "chmod", 90000), _event(4, "/b", "rename", 200000, dest="/c"),
+         _event(5, "/c", "rename", 200000, dest="/c"), _event(6, "/a", "modify", 90001, host="h2", size=1)], FS_EVENTS_SCHEMA)
+    changes = spark.createDataFrame([("h1", days[1], "/a", "changed"), ("h1", days[2], "/a", "changed"), ("h1", days[2], "/b", "removed"), ("h1", days[2], "/c", "added")],
+                                    "host string, new_date date, path string, status string")
+    got = {(r["new_date"], r["path"]): (r["event_count"], r["last_event_id"], r["last_op"]) for r in attribute_changes(changes, events, runs).collect()}
+    assert got == {(days[1], "/a"): (2, 3, "chmod"), (days[2], "/a"): (0, None, None), (days[2], "/b"): (1, 4, "rename"), (days[2], "/c"): (2, 5, "rename")}
+
+
+def test_inventory_at_a_scan_is_that_scan_and_events_change_it(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    runs = spark.createDataFrame([("h1", 1, at(0)), ("h1", 2, at(1000)), ("h2", 3, at(5000))], "host string, scan_id long, started_at timestamp")
+    columns = "host string, scan_id long, path string, size_bytes long, mtime timestamp, uid long, gid long, st_mode int"
+    entries = spark.createDataFrame([("h1", 1, "/old", 1, T0, 1, 1, 1), ("h1", 2, "/a", 7, T0, 1, 1, 1), ("h1", 2, "/b", None, None, 1, 1, None), ("h2", 3, "/z", 1, T0, 1, 1, 1)], columns)
+    events = spark.createDataFrame([_event(1, "/b", "delete", 1000), _event(2, "/a", "rename", 1001, dest="/c"), _event(3, "/c", "chmod", 1002), _event(4, "/b", "delete", 1500)], FS_EVENTS_SCHEMA)
+    state = lambda s: {r["path"]: (r["size_bytes"], r["st_mode"], r["updated_at"]) for r in ev.inventory_as_of(events, entries, runs, F.lit(at(s))).collect()}
+    assert state(1000) == {"/a": (7, 1, None), "/b": (None, None, None)}
+    assert state(1400) == {"/c": (7, 33188, naive(at(1002))), "/b": (None, None, None)}
+    assert state(1500) == {"/c": (7, 33188, naive(at(1002)))}
