@@ -34,6 +34,8 @@ CAPTURES = (
 KEY = ("url_key", "captured_at", "page_id", "record_start")
 #: Archives are about this long, so that a task can hold one.
 ARCHIVE_BYTES = 16 << 20
+#: Pages longer than this go to archives of their own, with few records each.
+LONG_PAGE, LONG_RECORDS = 256 << 10, 8
 
 
 def base32_sha1(data: Column) -> Column:
@@ -49,8 +51,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
     page = pages.select("page_id", "url", html.alias("html"), base32_sha1(data).alias("digest"), F.octet_length(data).alias("bytes"))
     groups = page.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"), F.sum("bytes").alias("bytes"))
     groups = materialize(groups)
-    total = groups.agg(F.sum("bytes").alias("bytes"), F.sum("copies").alias("pages")).first()
-    copied = groups.filter(F.col("copies") > 1).select("digest", "refers_to")
+    is_long = F.col("bytes") > F.lit(LONG_PAGE) * F.col("copies")
+    total = groups.agg(F.sum("bytes").alias("bytes"), F.sum("copies").alias("pages"), F.max(is_long).alias("any_long")).first()
+    # written on its own, so that its measured size decides whether the pages must be shuffled to meet it
+    copied = materialize(groups.filter(F.col("copies") > 1).select("digest", "refers_to"))
     known = page.join(copied, "digest", "left")
     revisit = F.coalesce(F.col("page_id") < F.col("refers_to"), F.col("refers_to").isNotNull() & F.col("page_id").isNull())
     name = lambda number: F.concat(F.lit("<urn:page:"), F.coalesce(number.cast("string"), F.lit("")), F.lit(">"))
@@ -69,8 +73,12 @@ def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
         F.octet_length(F.encode(answer, "UTF-8")) + F.when(revisit, 0).otherwise(F.col("bytes")), F.lit(CRLF * 2),
     )
     each = max(1, int(ARCHIVE_BYTES * (total["pages"] or 1) / max(total["bytes"] or 1, 1)))
-    record = known.select(F.concat(head, answer, body).alias("value"))
-    record.write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", min(each, 100_000)).text(path)
+    parts = [(F.col("bytes") <= LONG_PAGE, min(each, (1 << 30) // LONG_PAGE))]
+    if total["any_long"]:
+        parts.append((F.col("bytes") > LONG_PAGE, LONG_RECORDS))
+    for part, most in parts:
+        record = known.filter(part).select(F.concat(head, answer, body).alias("value"))
+        record.write.mode("append").option("lineSep", CRLF * 2).option("maxRecordsPerFile", most).text(path)
 
 
 def url_key(url: str) -> str:

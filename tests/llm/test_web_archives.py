@@ -45,3 +45,14 @@ def test_tree_merges_any_number_of_runs():
 
 def test_pages_of_a_site_share_a_prefix():
     assert url_key("https://www.News.example.org/A?b=C") == "org,example,news)/a?b=c"
+
+
+def test_long_pages_get_archives_of_their_own(spark):
+    sizes = {k: 300_000 if k % 3 == 0 else 50 for k in range(60)}
+    table = spark.createDataFrame([(k, f"http://a.example/{k}", chr(97 + k % 20) * n + str(k)) for k, n in sizes.items()], "page_id long, url string, html string")
+    found = archive(table.coalesce(1)).collect()
+    assert {r["page_id"]: r["payload_bytes"] for r in found} == {k: n + len(str(k)) for k, n in sizes.items()}
+    held = {}
+    for r in found:
+        held.setdefault(r["archive"], []).append(sizes[r["page_id"]])
+    assert all(len(set(pages)) == 1 for pages in held.values()) and max(len(p) for p in held.values() if p[0] > 50) <= 8
