@@ -11,7 +11,7 @@ with all its words.
 
 Only the first document of equal texts is searched; the others hold nothing
 new. Documents are judged on the input, so what is removed from one doesn't
-save it in another. Windows are compared by 128-bit hashes. A hash that many
+save it in another. Windows are compared by 96-bit hashes. A hash that many
 documents share is counted before the shuffle and joined as a plain key.
 
 Defined results: a null text has no words; texts shorter than a window stay as
@@ -22,6 +22,7 @@ each other alone; null ids come last; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .rows import text_or_empty
-from .words import as_bytes, mixed, runs, word_hashes
+from .words import mixed, runs, word_hashes
 
 #: Perfect difference sets: every offset modulo the period is the difference of two members.
 COVERS = {3: (0, 1), 7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27), 57: (0, 1, 6, 15, 22, 26, 45, 55)}
@@ -70,79 +71,100 @@ def _text_key() -> list[Column]:
     return [F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("key2"), place]
 
 
-def _shared_anchors(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Of equal texts the first and last place; and of each text the positions of anchors that other texts hold too."""
+def _mark(docs: DataFrame, window: int) -> DataFrame:
+    """Every document with its number of words, the digest of its words joined by blanks, and its anchors."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(word_hashes(as_bytes(text.as_py())), window)[1].view(np.int64) for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], names)
+            counts, digests, found = [], [], []
+            for text in batch.column(4):
+                words = (text.as_py() or b"").split()
+                counts.append(len(words))
+                digests.append(sha256(b" ".join(words)).hexdigest())
+                found.append(anchors(word_hashes(np.frombuffer(text.as_py() or b"", dtype=np.uint8)), window)[1].view(np.int64))
+            columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], names)
+
+    names = ["doc_id", "key", "key2", "place", "n_words", "kept_sha256", "anchors"]
+    rows = docs.select(F.col("doc_id").cast("long"), *_text_key(), F.encode("text", "UTF-8"))
+    return materialize(rows.mapInArrow(mark, "doc_id long, key long, key2 long, place long, n_words long, kept_sha256 string, anchors array<long>"))
+
 
-    names = ["key", "key2", "place", "anchors"]
-    marked = docs.select(*_text_key(), "text").mapInArrow(mark, "key long, key2 long, place long, anchors array<long>")
-    marked = materialize(marked.filter(F.size("anchors") > 0))
-    texts = materialize(marked.groupBy("key", "key2").agg(F.min("place").alias("place"), F.max("place").alias("last")))
+def _suspects(docs: DataFrame, marked: DataFrame, texts: DataFrame) -> DataFrame:
+    """The first document of each text that shares an anchor with another text, and which of its anchors it shares."""
     held = marked.select("key", F.explode("anchors").alias("anchor")).groupBy("anchor")
     shared = materialize(held.agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b").select("anchor"))
-    at = marked.select("key", "key2", "place", F.posexplode("anchors").alias("nth", "anchor")).join(shared, "anchor", "left_semi")
-    first = at.groupBy("key", "key2", "place").agg(F.collect_set("nth").alias("nth")).join(texts, ["key", "key2", "place"], "left_semi")
-    return texts, materialize(first)
+    at = marked.select("key", F.posexplode("anchors").alias("nth", "anchor")).join(shared, "anchor", "left_semi")
+    found = at.groupBy("key").agg(F.array_sort(F.collect_set("nth")).alias("nth"))
+    first = materialize(texts.join(found, "key").select("key", "key2", "place", "nth"))
+    return materialize(docs.select(*_text_key(), F.encode("text", "UTF-8").alias("text")).join(first, ["key", "key2", "place"]).drop("key2"))
 
 
-def _removed_starts(docs: DataFrame, found: DataFrame, window: int) -> DataFrame:
-    """Of each text the windows that start in an earlier document too, as stretches from ``begins`` to ``ends``."""
+def _repeated_stretches(suspects: DataFrame, window: int) -> DataFrame:
+    """Of each document the windows that start in an earlier one too, as stretches of starts from ``begins`` to ``ends``."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                words = word_hashes(as_bytes(batch.column(3)[row].as_py()))
-                at = anchors(words, window)[0][batch.column(4)[row].values.to_numpy()]
-                starts = window_starts(at, len(words), window)
-                hashes = [runs(w, starts, window).view(np.int64) for w in (words, mixed(words ^ _SECOND))]
-                keys = [pa.array(np.full(len(starts), batch.column(k)[row].as_py())) for k in range(3)]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, hashes), pa.array(starts.astype(np.int32))], names)
-
-    names = ["key", "key2", "place", "hash", "hash2", "start"]
-    texts = docs.select(*_text_key(), text_or_empty().alias("text")).join(found, names[:3])
-    windows = materialize(texts.select(*names[:3], "text", "nth").mapInArrow(extend, ", ".join(f"{n} {'int' if n == 'start' else 'long'}" for n in names)))
+            for key, place, text, nth in zip(*(column.to_pylist() for column in batch.columns)):
+                words = word_hashes(np.frombuffer(text, dtype=np.uint8))
+                starts = window_starts(anchors(words, window)[0][nth], len(words), window)
+                first, second = (runs(w, starts, window) for w in (words, mixed(words ^ _SECOND)))
+                hashes = [first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)]
+                columns = [np.full(len(starts), key), np.full(len(starts), place), *hashes, starts.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "place", "hash", "hash2", "start"])
+
+    windows = suspects.select("key", "place", "text", "nth").mapInArrow(extend, "key long, place long, hash long, hash2 int, start int")
+    windows = materialize(windows)
     held = windows.groupBy("hash", "hash2").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     earlier = materialize(held.filter("first < last").drop("last"))
     gone = windows.join(earlier, ["hash", "hash2"]).filter("first < place")
-    starts = gone.groupBy(*names[:3]).agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    starts = gone.groupBy("key", "place").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     begins = F.filter("starts", lambda s, k: (k == 0) | (F.get("starts", k - 1) < s - 1))
     ends = F.filter("starts", lambda s, k: (k == F.size("starts") - 1) | (F.get("starts", k + 1) > s + 1))
-    return materialize(starts.select(*names[:3], begins.alias("begins"), ends.alias("ends")))
+    return materialize(starts.select("key", "place", begins.alias("begins"), ends.alias("ends")))
+
+
+def _cut(suspects: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """What is left of the documents with repeated stretches."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed, left = [], []
+            for text, begins, ends in zip(*batch.columns[2:]):
+                words = text.as_py().split()
+                edges = np.zeros(len(words) + 1, dtype=np.int64)
+                np.add.at(edges, begins.values.to_numpy(), 1)
+                np.add.at(edges, ends.values.to_numpy() + window, -1)
+                kept = np.flatnonzero(edges.cumsum()[:-1] == 0)
+                removed.append(len(words) - len(kept))
+                left.append(b" ".join([words[k] for k in kept]).decode())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(removed, pa.int64()), pa.array(left, pa.string())], names)
+
+    names = ["key", "place", "cut", "rest"]
+    joined = suspects.join(stretches, ["key", "place"]).dropDuplicates(["key", "place"])
+    return joined.select("key", "place", "text", "begins", "ends").mapInArrow(cut, "key long, place long, cut long, rest string")
 
 
 def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Each document without the passages of ``window`` words or more that a smaller doc_id holds.
+    """Take from each document the passages of ``window`` words or more that a smaller doc_id holds.
 
-    Columns: doc_id, n_words, n_removed and ``kept``, the words that stay,
-    joined by one blank. Words are runs of other characters than white space.
+    Columns: doc_id, n_words, n_removed, ``kept_sha256`` (digest of the words
+    that stay, joined by one blank) and ``changed``, these words themselves,
+    null where nothing was removed. Words are runs of other characters than
+    white space. Texts that stay as they are aren't shuffled a second time.
     """
-    texts, found = _shared_anchors(docs, window)
-    verdicts = _removed_starts(docs, found, window).withColumnRenamed("place", "first")
+    marked = _mark(docs, window)
+    texts = materialize(marked.filter(F.size("anchors") > 0).groupBy("key", "key2").agg(F.min("place").alias("place"), F.max("place").alias("last")))
+    suspects = _suspects(docs, marked, texts)
+    changed = materialize(_cut(suspects, _repeated_stretches(suspects, window), window))
     copied = texts.filter("place < last").select("key", "key2", F.col("place").alias("first"))
-    verdicts = materialize(copied.join(verdicts, ["key", "key2", "first"], "full"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept_texts, counts = [], []
-            for text, copy, begins, ends in zip(*batch.columns[1:]):
-                words = (text.as_py() or b"").split()
-                kept = [] if copy.as_py() else words
-                if begins.is_valid and kept:
-                    edges = np.zeros(len(words) + 1, dtype=np.int64)
-                    np.add.at(edges, begins.values.to_numpy(), 1)
-                    np.add.at(edges, ends.values.to_numpy() + window, -1)
-                    kept = [words[k] for k in np.flatnonzero(edges.cumsum()[:-1] == 0)]
-                kept_texts.append(b" ".join(kept).decode())
-                counts.append((len(words), len(words) - len(kept)))
-            totals = np.array(counts, dtype=np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, totals.T), pa.array(kept_texts, pa.string())], names)
-
-    names = ["doc_id", "n_words", "n_removed", "kept"]
-    keyed = docs.select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("text"), *_text_key())
-    judged = keyed.join(verdicts, ["key", "key2"], "left")
-    copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-    return judged.select("doc_id", "text", copy, "begins", "ends").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    judged = marked.drop("anchors").join(copied, ["key", "key2"], "left").join(changed, ["key", "place"], "left")
+    copy = F.col("place") > F.col("first")
+    rest = F.when(copy, "").otherwise(F.col("rest"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        F.when(copy, F.col("n_words")).otherwise(F.coalesce("cut", F.lit(0))).alias("n_removed"),
+        F.when(rest.isNull(), F.col("kept_sha256")).otherwise(F.sha2(F.encode(rest, "UTF-8"), 256)).alias("kept_sha256"),
+        rest.alias("changed"),
+    )

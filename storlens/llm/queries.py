@@ -127,5 +127,4 @@ def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats passages of 50 words from documents before it."""
-    cleaned = passage_dedup.remove_passages(documents(spark, tables_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+    return passage_dedup.remove_passages(documents(spark, tables_dir)).drop("changed")

@@ -1,5 +1,6 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -19,7 +20,8 @@ def plain_removal(rows, window):
     results = []
     for k, found in split:
         gone = {at + j for at in range(len(found) - window + 1) if first[tuple(found[at : at + window])] < k for j in range(window)}
-        results.append((k, len(found), len(gone), " ".join(w for j, w in enumerate(found) if j not in gone)))
+        kept = " ".join(w for j, w in enumerate(found) if j not in gone)
+        results.append((k, len(found), len(gone), sha256(kept.encode()).hexdigest(), kept if gone else None))
     return sorted(results)
 
 
