@@ -501,8 +501,9 @@ def write_backup(spark: SparkSession, tables_dir: str, run_id: str = "20260910_0
 def write_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "file_metadata") -> DataFrame:
     """Replace a serving table with the published rows; return it read back."""
     url = url or f"jdbc:derby:memory:storlens_{uuid.uuid4().hex[:8]};create=true"
-    jdbc.write_jdbc(jobs.publish_rows(_landed(spark, tables_dir)), url, table, {})
-    return jdbc.read_jdbc(spark, url, table, {})
+    rows = materialize(jobs.publish_rows(_landed(spark, tables_dir)))
+    jdbc.write_jdbc(rows, url, table, {})
+    return jdbc.read_balanced(spark, url, table, rows, "size_bytes", {})
 
 
 def read_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "file_metadata") -> DataFrame:

@@ -16,6 +16,8 @@ from storlens.functions.paths import (
     path_depth,
     strip_trailing_slashes,
 )
+from storlens.operators.inventory import valid_mtime
+from storlens.sources.landed import read_landed
 
 ALPHABET = list("abcXYZ09") + [".", " ", "\t", "%", "_", "é", "é", "ß", "-"]
 
@@ -89,3 +91,8 @@ def test_modes_and_trailing_slashes(spark):
     roots = ["/", "//", "/srv/", "/srv//", "/srv"]
     got = [r[0] for r in spark.createDataFrame([(x,) for x in roots], "r string").select(strip_trailing_slashes("r")).collect()]
     assert got == ["/", "/", "/srv", "/srv", "/srv"]
+
+
+def test_time_filter_reaches_the_files(spark, sf0001, capsys):
+    valid_mtime(read_landed(spark, sf0001, "fs_entries")).explain()
+    assert "GreaterThan(mtime" in capsys.readouterr().out.split("PushedFilters")[1]
