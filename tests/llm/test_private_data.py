@@ -15,6 +15,7 @@ TEXTS = [
     "😀 漢字 +1 555 0100 123, a@b.cd",
     None,
     "",
+    "a domain of many labels: x@y" + ".z" * 20_000 + " and on",
     "1" * 3000 + " " + "a" * 3000 + "@b.c " + "1 " * 3000,
 ]
 
