@@ -2,28 +2,29 @@
 
 Each document gets a vector of transformed text statistics. For every language
 and source, the minimum covariance determinant gives the centre and spread of
-the bulk of documents, whatever share of the rest is junk: starting from
-medians and median deviations, concentration steps re-estimate both from the
-documents closest to the centre. Documents far outside by Mahalanobis distance
-are rejected. A step is one aggregation over the table of statistics, so a
-source of any size is split over all tasks.
+the bulk of documents, whatever share of the rest is junk. Large groups are
+dealt into blocks; each block searches from many random starts, and the
+estimates of least determinant are refined on all documents of the group.
+Documents far outside by Mahalanobis distance are rejected.
 
 Defined results: a null text has no words and fails the fixed limits; null
 languages and sources are groups of their own; groups too small to estimate
-are judged with their language, and then with all documents; if all are too
-few, only the fixed limits count. Repeated rows get the same verdict.
+are judged with the other small ones of their language, and if these are too
+few, by all documents; if all are too few, only the fixed limits count.
+Repeated rows get the same verdict.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ..session import materialize
 from .rows import identity
@@ -95,7 +96,7 @@ def statistics(counts: DataFrame) -> DataFrame:
 
 
 def _groups(passed: DataFrame, least: int) -> DataFrame:
-    """lang, source and the group they are judged with, by how many documents there are."""
+    """lang, source and the group they are judged with, by how many documents there are; '' stands for all documents."""
     pairs = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
     small = pairs.filter(F.col("n") < least).groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("rest"))
     known = pairs.join(small, F.col("lang").eqNullSafe(F.col("of")), "left")
@@ -107,63 +108,122 @@ def _groups(passed: DataFrame, least: int) -> DataFrame:
     )
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _precision(covariances: pd.Series) -> pd.Series:
-    """The inverse of each group's covariance matrix, with the least spread added."""
+def consistency(bulk: float, size: int = len(STATISTICS)) -> float:
+    """What the covariance of the inner ``bulk`` of normal vectors of even ``size`` must be multiplied by to be that of all."""
+
+    def below(x: float, k: int) -> float:
+        """Share of a chi-square distribution of even degree k below x."""
+        return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(k // 2))
+
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if below(middle, size) < bulk else (low, middle)
+    return bulk / below(low, size + 2)
+
+
+def _with_least_spread(covariance: np.ndarray) -> np.ndarray:
+    return covariance + np.diag(np.square(list(STATISTICS.values())))
+
+
+def search_block(vectors: np.ndarray, bulk: float, starts: int = 30, refined: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
+    """Centre, covariance and its determinant for the ``bulk`` of the vectors that has the least spread.
+
+    Each start takes a few random vectors and then, in turns, the vectors
+    closest to what it has. All starts take two turns, the best go on until
+    the determinant no longer falls.
+    """
+    chance, inner, scale = np.random.default_rng(0), max(1, math.ceil(bulk * len(vectors))), consistency(bulk)
+
+    def estimate(members: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        covariance = scale * np.cov(members, rowvar=False, bias=True)
+        return float(np.linalg.det(_with_least_spread(covariance))), members.mean(axis=0), covariance
+
+    def closest(found: tuple[float, np.ndarray, np.ndarray]) -> tuple[float, np.ndarray, np.ndarray]:
+        away = vectors - found[1]
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(_with_least_spread(found[2])), away)
+        return estimate(vectors[np.argpartition(distance, inner - 1)[:inner]])
+
+    few = min(len(vectors), vectors.shape[1] + 1)
+    tried = [closest(closest(estimate(vectors[chance.choice(len(vectors), few, replace=False)]))) for _ in range(starts)]
+    best = []
+    for found in sorted(tried, key=lambda f: f[0])[:refined]:
+        while (better := closest(found))[0] < found[0] * (1 - 1e-9):
+            found = better
+        best.append(found)
+    determinant, centre, covariance = min(best, key=lambda f: f[0])
+    return centre, covariance, determinant
+
+
+@F.pandas_udf(StructType().add("precision", ArrayType(DoubleType())).add("determinant", DoubleType()))
+def _inverse(covariances: pd.Series) -> pd.DataFrame:
+    """The inverse and the determinant of each covariance matrix, with the least spread added."""
     size = len(STATISTICS)
-    floor = np.diag(np.square(list(STATISTICS.values())))
-    return pd.Series([np.linalg.inv(np.reshape(np.asarray(c, dtype=float), (size, size)) + floor).ravel() for c in covariances])
+    full = [_with_least_spread(np.reshape(np.asarray(c, dtype=float), (size, size))) for c in covariances]
+    return pd.DataFrame({"precision": [np.linalg.inv(c).ravel() for c in full], "determinant": [float(np.linalg.det(c)) for c in full]})
 
 
 def _distance() -> Column:
     """Squared Mahalanobis distance of a row's statistics from its group's ``centre``."""
     size = len(STATISTICS)
     away = [F.col(name) - F.col("centre")[k] for k, name in enumerate(STATISTICS)]
-    terms = [F.col("precision")[i * size + j] * away[i] * away[j] for i in range(size) for j in range(size)]
+    terms = [F.col("precision")[i * size + j] * away[i] * away[j] * (1 if i == j else 2) for i in range(size) for j in range(i, size)]
     return sum(terms[1:], terms[0])
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Centre and precision of each group from the given rows."""
+def determinant_estimates(rows: DataFrame, least: int = 100, bulk: float = 0.75, block: int = 2000, finalists: int = 3, steps: int = 2) -> DataFrame:
+    """Centre and precision of the ``bulk`` of each group that has the least spread.
+
+    ``rows`` hold ``group``, the STATISTICS and a ``place`` that tells them
+    apart. Groups of fewer than ``least`` rows get no estimate. Blocks of about
+    ``block`` rows propose estimates; the ``finalists`` of least determinant
+    take ``steps`` turns over all rows of the group, and the best one stays.
+    """
     names = list(STATISTICS)
-    spread = [F.covar_pop(*sorted((a, b))) for a in names for b in names]
-    moments = rows.groupBy("group").agg(F.array(*[F.avg(x) for x in names]).alias("centre"), F.array(*spread).alias("covariance"))
-    return materialize(moments.select("group", "centre", _precision("covariance").alias("precision")))
 
+    def propose(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        centre, covariance, determinant = search_block(members.sort_values("place")[names].to_numpy(), bulk)
+        return pd.DataFrame({"group": [key[0]], "start": [key[1]], "centre": [centre], "covariance": [covariance.ravel()], "determinant": [determinant]})
 
-def determinant_estimates(rows: DataFrame, bulk: float = 0.75, steps: int = 4) -> DataFrame:
-    """Centre and precision of the ``bulk`` of each group that has the least spread."""
-    names = list(STATISTICS)
-    medians = rows.groupBy("group").agg(F.array(*[F.percentile_approx(x, 0.5) for x in names]).alias("centre"))
-    away = [F.percentile_approx(F.abs(F.col(x) - F.col("centre")[k]), 0.5) for k, x in enumerate(names)]
-    deviations = rows.join(medians, "group").groupBy("group").agg(F.first("centre").alias("centre"), F.array(*away).alias("away"))
-    zero = F.lit(0.0)
-    diagonal = [F.pow(1.4826 * F.col("away")[i], F.lit(2)) if i == j else zero for i in range(len(names)) for j in range(len(names))]
-    model = materialize(deviations.select("group", "centre", _precision(F.array(*diagonal)).alias("precision")))
+    sizes = rows.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    dealt = rows.join(sizes, "group").withColumn("start", F.pmod(F.xxhash64("place"), F.ceil(F.col("n") / block)))
+    proposed = dealt.select("group", "start", "place", *names).groupBy("group", "start").applyInPandas(
+        propose, "group string, start long, centre array<double>, covariance array<double>, determinant double"
+    )
+    turn = F.row_number().over(Window.partitionBy("group").orderBy("determinant", "start"))
+    model = proposed.withColumn("turn", turn).filter(F.col("turn") <= finalists)
+    model = materialize(model.select("group", "start", "centre", _inverse("covariance").alias("found")).select("group", "start", "centre", "found.*"))
+    spread = [consistency(bulk) * F.covar_pop(*sorted((a, b))) for a in names for b in names]
     for _ in range(steps):
-        measured = rows.join(model, "group").withColumn("distance", _distance())
-        nearest = measured.groupBy("group").agg(F.percentile_approx("distance", bulk).alias("limit"))
-        model = _estimate(measured.join(nearest, "group").filter(F.col("distance") <= F.col("limit")))
-    return model
+        measured = rows.join(model, "group").select("group", "start", *names, _distance().alias("distance"))
+        limits = materialize(measured.groupBy("group", "start").agg(F.percentile_approx("distance", bulk).alias("limit")))
+        inner = measured.join(limits, ["group", "start"]).filter(F.col("distance") <= F.col("limit"))
+        moments = inner.groupBy("group", "start").agg(F.array(*[F.avg(x) for x in names]).alias("centre"), F.array(*spread).alias("covariance"))
+        model = materialize(moments.select("group", "start", "centre", _inverse("covariance").alias("found")).select("group", "start", "centre", "found.*"))
+    best = F.min_by(F.struct("centre", "precision"), F.struct("determinant", "start"))
+    return model.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
 
 def judge(docs: DataFrame, least: int = 100, cutoff: float = 38.0) -> DataFrame:
     """One row per document: doc_id, row_key, the COUNTS, base_failed, distance and kept.
 
-    ``cutoff`` is the squared distance beyond which fewer than one in a million
+    ``cutoff`` is the squared distance beyond which about one in a million
     normal vectors of this size lie. Shares of short texts scatter more, so
     distances shrink by ``n_words / (n_words + 10)``. ``least`` documents are
     needed to estimate a group.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = materialize(statistics(text_counts(docs)).withColumn("base_failed", failed))
-    passed = rows.filter(~F.col("base_failed"))
-    groups = materialize(_groups(passed, least))
+    counted = text_counts(docs).withColumn("place", F.monotonically_increasing_id())
+    rows = materialize(statistics(counted).withColumn("base_failed", failed))
+    groups = materialize(_groups(rows.filter(~F.col("base_failed")), least))
     here = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
-    grouped = passed.join(groups, here).select("group", *STATISTICS)
-    enough = grouped.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("group")
-    model = determinant_estimates(grouped.join(enough, "group", "left_semi"))
+    grouped = materialize(rows.join(groups, here, "left").drop("group_lang", "group_source"))
+    passed = grouped.filter(~F.col("base_failed")).select("group", "place", *STATISTICS)
+    members = passed.filter(F.col("group") != "")
+    if not groups.filter(F.col("group") == "").isEmpty():
+        members = members.unionByName(passed.withColumn("group", F.lit("")))
+    model = determinant_estimates(members, least)
     distance = _distance() * F.col("n_words") / (F.col("n_words") + 10)
-    measured = rows.join(groups, here, "left").join(model, "group", "left").withColumn("distance", distance)
+    measured = grouped.join(model, "group", "left").withColumn("distance", distance)
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return measured.withColumn("kept", kept).select("doc_id", "row_key", *COUNTS, "base_failed", "distance", "kept")
