@@ -112,13 +112,18 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landed:
-    """The landed tables of one folder, each read with its declared schema."""
+    """The landed tables of one folder, each read with its declared schema.
+
+    With ``folder``, jobs can tell from the files' sizes and times what they
+    have read before.
+    """
 
     scan_runs: DataFrame
     fs_entries: DataFrame
     file_blobs: DataFrame
     accounts: DataFrame
     account_groups: DataFrame
+    folder: str | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Landed":
@@ -128,4 +133,5 @@ class Landed:
             file_blobs=read_landed(spark, tables_dir, "file_blobs"),
             accounts=read_landed(spark, tables_dir, "accounts"),
             account_groups=read_landed(spark, tables_dir, "account_groups"),
+            folder=tables_dir,
         )

@@ -89,6 +89,37 @@ def test_fingerprints_change_with_the_input_of_their_date_only(spark, landed):
     assert not set(of(Landed(**{**vars(landed), "accounts": named})).values()) & set(before.values())
 
 
+def test_a_start_reads_only_files_of_new_or_changed_dates(spark, landed, tmp_path):
+    base, folder = work_path(spark, "files"), tmp_path / "landed"
+    runs = landed.scan_runs.select("scan_id", "scan_date")
+    for name in ("scan_runs", "accounts", "account_groups"):
+        getattr(landed, name).write.parquet(f"{folder}/{name}.parquet")
+
+    def land(days):
+        for name in ("fs_entries", "file_blobs"):
+            rows = getattr(landed, name).join(runs.filter(F.col("scan_date").isin(days)), "scan_id", "left_semi")
+            rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    def start():
+        return jobs.run_snapshot_job(spark, Landed.load(spark, str(folder)), base + "/inventory", base + "/rejects")
+
+    days = sorted(r["scan_date"] for r in runs.select("scan_date").distinct().collect())
+    land(days[:-1])
+    start()
+    read = [f for name in ("fs_entries", "file_blobs") for f in (folder / f"{name}.parquet").glob("part-*")]
+    assert len(read) == 2
+    for file in read:  # made unreadable for the test, at the same size and time
+        was = file.stat()
+        file.write_bytes(b"x" * was.st_size)
+        os.utime(file, ns=(was.st_atime_ns, was.st_mtime_ns))
+    land(days[-1:])
+    assert start().written == days[-1:]
+    assert _sorted(jobs.read_snapshot_table(spark, base + "/inventory")) == _sorted(snapshot_rows(landed))
+    os.utime(read[0])
+    with pytest.raises(Exception, match="(?i)parquet"):
+        start()
+
+
 def test_read_snapshots_range_and_latest(spark, landed):
     base = work_path(spark, "range")
     jobs.run_snapshot_job(spark, landed, base + "/inventory", base + "/rejects")
