@@ -21,12 +21,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.scans import effective_runs
 from ..session import materialize
 from ..sources.landed import Landed
-from ..sources.snapshots import replace_partitions
+from ..sources.snapshots import read_or_empty, replace_partitions
 from .snapshot import effective_entries
 
 VALUES = ["kind", "size_bytes", "mtime", "uid", "gid", "st_mode"]
@@ -38,16 +37,8 @@ RECORDED_DDL = "host string, scan_date date, scan_id bigint, recorded_at timesta
 OPEN = "open"
 
 
-def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The table at ``path``, empty if nothing was written there yet."""
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
-
-
 def _versions(spark: SparkSession, table_path: str) -> DataFrame:
-    return _stored(spark, f"{table_path.rstrip('/')}/versions", HISTORY_DDL + ", closed string")
+    return read_or_empty(spark, f"{table_path.rstrip('/')}/versions", HISTORY_DDL + ", closed string")
 
 
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:
@@ -64,7 +55,7 @@ def scan_on(spark: SparkSession, table_path: str, date: dt.date) -> DataFrame:
 
 def recorded_scans(spark: SparkSession, table_path: str) -> DataFrame:
     """The scan that counts for each recorded host and date."""
-    log = _stored(spark, f"{table_path.rstrip('/')}/scans", RECORDED_DDL)
+    log = read_or_empty(spark, f"{table_path.rstrip('/')}/scans", RECORDED_DDL)
     return log.groupBy("host", "scan_date").agg(F.max_by("scan_id", "recorded_at").alias("scan_id"))
 
 
