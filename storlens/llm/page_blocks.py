@@ -10,7 +10,7 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-#: Elements whose content is no text of the page.
+#: Elements whose content is no text of the page. One that closes itself has none, and the page goes on behind it.
 HIDDEN = "script|style|title|textarea|noscript|template|iframe|object|svg|math|select|datalist|canvas|audio|video"
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset(
@@ -28,7 +28,7 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])(?:/>|[^>]*(?<=[\s\"'])/>|[^>]*>.*?(?:</\1\s*>|\Z))|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)

@@ -18,6 +18,11 @@ def test_blocks_know_their_elements():
     assert [(b.path, b.text, b.linked) for b in found] == [(("ul", "li"), "One", 0), (("ul", "li", "side", "bar", "left"), "Two link", 4), ((), "a < b c", 0)]
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", '<svg class="icon" />', '<iframe src="x"/>', "<video-player>", "<svg><path/></svg>", "<script src=/a/>x</script>", "<script>a</script>"])
+def test_text_behind_hidden_and_custom_elements_stays(tag):
+    assert [b.text for b in blocks(f"<p>One</p>{tag}<p>Two</p>")] == ["One", "Two"]
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(0)
     labeller = BlockLabeller()
