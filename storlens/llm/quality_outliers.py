@@ -185,9 +185,10 @@ def determinant_estimates(rows: DataFrame, least: int = 100, bulk: float = 0.75,
         centre, covariance, determinant = search_block(members.sort_values("place")[names].to_numpy(), bulk)
         return pd.DataFrame({"group": [key[0]], "start": [key[1]], "centre": [centre], "covariance": [covariance.ravel()], "determinant": [determinant]})
 
-    sizes = rows.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    sizes = materialize(rows.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") >= least))
     dealt = rows.join(sizes, "group").withColumn("start", F.pmod(F.xxhash64("place"), F.ceil(F.col("n") / block)))
-    proposed = dealt.select("group", "start", "place", *names).groupBy("group", "start").applyInPandas(
+    # dealt by both keys, so that the blocks of a large group go to many tasks
+    proposed = dealt.select("group", "start", "place", *names).repartition("group", "start").groupBy("group", "start").applyInPandas(
         propose, "group string, start long, centre array<double>, covariance array<double>, determinant double"
     )
     turn = F.row_number().over(Window.partitionBy("group").orderBy("determinant", "start"))
