@@ -29,9 +29,26 @@ def test_equal_digests_of_different_texts_are_told_apart(spark):
 
 def test_state_remembers_texts_of_earlier_runs(spark):
     state = work_path(spark, "state")
-    deduplicate(documents(spark, [(1, "old"), (2, "new")]), state_dir=state)
-    second = deduplicate(documents(spark, [(5, "old")]), state_dir=state)
-    assert (1, 5, 2, False) in found(second) and (5, 5, 2, True) in found(second)
+    deduplicate(documents(spark, [(1, "old"), (2, "new"), (9, "first")]), state_dir=state)
+    second = deduplicate(documents(spark, [(5, "old"), (6, "other"), (9, "first")]), state_dir=state)
+    assert found(second) == [(1, 5, 2, False), (5, 5, 2, True), (6, 6, 1, True), (9, 9, 2, False), (9, 9, 2, True)]
+    third = deduplicate(documents(spark, [(3, "old"), (7, None)]), state_dir=state)
+    assert found(third) == [(1, 5, 3, False), (3, 5, 3, False), (5, 5, 3, True), (7, 7, 1, True)]
+
+
+def test_texts_of_earlier_runs_are_compared_whole(spark):
+    state, weak = work_path(spark, "state"), lambda text: F.length(text).cast("string")
+    deduplicate(documents(spark, [(1, "ab"), (2, "abc")]), weak, state)
+    assert found(deduplicate(documents(spark, [(3, "ba"), (4, "ab")]), weak, state)) == [(1, 4, 2, False), (3, 3, 1, True), (4, 4, 2, True)]
+
+
+def test_groups_match_a_plain_version(spark):
+    rows = [(k, f"text {k % 37}" if k % 5 else None) for k in range(400)]
+    plain = {}
+    for k, text in rows:
+        plain.setdefault(text, []).append(k)
+    expected = sorted((k, max(group), len(group), k == max(group)) for group in plain.values() for k in group)
+    assert found(deduplicate(documents(spark, rows))) == expected
 
 
 def test_one_row_of_repeated_ones_is_kept(spark):
