@@ -33,6 +33,8 @@ from .rows import identity, text_or_empty
 from .words import as_bytes, mixed, windows, word_hashes
 
 RUN = 5
+#: Numbers in a sketch; so many let over nine in ten pairs meet that have a fifth of their words changed, one here and one there.
+SKETCH = 64
 #: Pairs that share one copy of the text they are compared with.
 COMPARED_TOGETHER = 2_000
 #: Words in each of the two parts of a bucket that a task compares.
@@ -45,7 +47,7 @@ def _seeds(n: int) -> np.ndarray:
     return mixed(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def order_sketch(words: np.ndarray, size: int = 32) -> np.ndarray:
+def order_sketch(words: np.ndarray, size: int = SKETCH) -> np.ndarray:
     """``size`` numbers; equal ones tell of two runs of words shared in the same order."""
     runs = windows(words, min(RUN, len(words)))
     if not len(runs):
@@ -73,29 +75,36 @@ def order_sketch(words: np.ndarray, size: int = 32) -> np.ndarray:
 def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     """Word edits that turn ``a`` into ``b``, or ``most + 1`` if it takes more than ``most``.
 
-    A column of the table of distances is held as the bits of two integers,
-    where it rises and where it falls (Myers, 1999), so a word of ``b`` takes a
-    few operations on them.
+    Only the band of the table of distances that ``most`` edits can reach is
+    computed. A column of it is held as the bits of two integers, where it rises
+    and where it falls (Myers, 1999; Hyyro, 2003), and moves down one row with
+    every word of the shorter text.
     """
-    if abs(len(a) - len(b)) > most:
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > most:
         return most + 1
-    if not len(a):
-        return len(b)
+    band = min(most, len(a))
     places: dict[int, int] = {}
     for i, word in enumerate(a.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    rises, falls, distance = every, 0, len(a)
-    for left, word in zip(range(len(b) - 1, -1, -1), b.tolist()):
-        same = places.get(word, 0)
-        level = (((same & rises) + rises) ^ rises) | same
+        places[word] = places.get(word, 0) | 1 << i + band
+    every, lowest = (1 << 2 * band + 1) - 1, 1 << 2 * band
+    rises, falls, distance = every >> band << band, 0, band
+    corner = len(a) - band  # columns until the band's lowest row is the last one
+    for column, word in enumerate(b.tolist()):
+        same = places.get(word, 0) >> column & every
+        level = ((((same & rises) + rises) ^ rises) | same | falls) & every
         up, down = falls | (every & ~(level | rises)), rises & level
-        distance += bool(up & last) - bool(down & last)
-        if distance - left > most:
+        if column < corner:
+            distance += not level & lowest
+        else:
+            last = lowest >> column - corner + 1
+            distance += bool(up & last) - bool(down & last)
+        if distance - (len(b) - max(column + 1, corner)) > most:
             return most + 1
-        up, down, same = up << 1 | 1, down << 1, same | falls
-        rises, falls = every & (down | ~(same | up)), every & up & same
-    return distance
+        level >>= 1
+        rises, falls = down | (every & ~(level | up)), level & up
+    return min(distance, most + 1)
 
 
 def single_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

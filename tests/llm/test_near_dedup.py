@@ -33,6 +33,18 @@ def test_band_finds_the_edit_distance(a, b, most):
     assert similar(x, y, 0.8) == (distance <= 0.2 * max(len(a), len(b)) + 1e-9)
 
 
+def test_pairs_at_the_threshold_share_a_bucket():
+    """Of pairs with nearly a fifth of their words changed, each at a place of its own, nine in ten meet."""
+    draw, met = np.random.default_rng(2), 0
+    for k in range(300):
+        a = draw.integers(1, 1 << 60, 200).astype(np.uint64)
+        b = a.copy()
+        b[draw.choice(200, 39, replace=False)] = draw.integers(1, 1 << 60, 39).astype(np.uint64)
+        assert similar(a, b, 0.8)
+        met += bool((order_sketch(a) == order_sketch(b)).any())
+    assert met >= 270
+
+
 def test_classes_of_copies_and_near_copies(spark):
     text = words(0, 200).split()
     near = lambda k: " ".join("changed" if i % 40 == k % 40 else w for i, w in enumerate(text))
