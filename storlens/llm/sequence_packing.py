@@ -111,13 +111,14 @@ def configurations(demand: np.ndarray, rounds: int = 600, rate: float = 0.1) ->
 
     ``demand[n]`` counts the pieces of length n, up to the capacity. The
     fractional solution is scaled, rounded down and completed best-fit; the
-    scale that needs the fewest sequences counts.
+    scale that needs the fewest sequences counts. A scale of 0 is best-fit
+    alone, so the result never needs more.
     """
     open_demand = demand.copy()
     open_demand[-1] = 0
     shares = fractional_configurations(open_demand, rounds, rate)
     found = []
-    for scale in (1.0, 0.75, 0.5, 0.25):
+    for scale in (1.0, 0.75, 0.5, 0.25, 0.0):
         rest, placed = demand.copy(), Counter()
         for lengths, share in shares.items():
             times = min(int(share * scale), *(int(rest[n]) // k for n, k in lengths))
@@ -136,13 +137,18 @@ def best_fit(demand: np.ndarray) -> Counter:
     for n in range(capacity, 0, -1):
         count = int(demand[n])
         for room in range(n, capacity):
-            for filled in list(by_room[room]) if count else []:
-                # a sequence may take several pieces of this length, as long as it stays the best fit
-                moved = min(count, by_room[room][filled])
-                if moved:
-                    by_room[room][filled] -= moved
-                    by_room[room - n][filled + (n,)] += moved
-                    count -= moved
+            if not count:
+                break
+            # the tightest sequence stays the tightest until no further piece of this length fits it
+            for filled in list(by_room[room]):
+                for each in (room // n, count % (room // n)):
+                    moved = min(by_room[room][filled], count // each) if each else 0
+                    if moved:
+                        by_room[room][filled] -= moved
+                        by_room[room - each * n][filled + (n,) * each] += moved
+                        count -= moved * each
+                if not by_room[room][filled]:
+                    del by_room[room][filled]
         each = capacity // n
         full, over = divmod(count, each)
         if full:

@@ -24,6 +24,18 @@ def test_configurations_hold_the_demand_exactly(lengths):
     assert (held == demand).all()
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.integers(1, 64), min_size=1, max_size=200))
+def test_never_more_sequences_than_best_fit_decreasing(lengths):
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [r for r in rooms if r >= n]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else 64) - n)
+    assert sum(times for _, times in configurations(np.bincount(lengths, minlength=65), rounds=20)) <= len(rooms)
+
+
 def test_dearest_configuration():
     price = np.zeros(11)
     price[[3, 4, 7]] = 3, 4.5, 7.6
