@@ -73,22 +73,28 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
     return F.aggregate(F.array(*corner), start, step, lambda at: at["index"])
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """The column as a number in the same order; of other types the first 7 bytes of their text count."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    first = F.rpad(F.hex(F.encode(F.col(name).cast("string"), "UTF-8")), 14, "0")
-    return F.conv(F.substring(first, 1, 14), 16, 10).cast("double")
+def _text_cuts(df: DataFrame, name: str, levels: int) -> list[str]:
+    """Values that cut the rows, in the order of the whole text, into ``levels`` of about equal size.
+
+    A value that fills several levels is listed once for each.
+    """
+    counted = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).agg(F.count("*").alias("n"))
+    placed = place_in_order(counted, "value", running="n")
+    rows = placed.agg(F.sum("n")).first()[0] or 1
+    level = lambda at: F.least(F.floor(at * levels / rows), F.lit(levels - 1))
+    ends = placed.select("value", (level(F.col("n_before") + F.col("n")) - level(F.col("n_before"))).alias("times")).filter("times > 0")
+    return [row["value"] for row in ends.orderBy("value").collect() for _ in range(row["times"])]
 
 
-def _level(value: Column, cuts: list[float]) -> Column:
+def _level(value: Column, cuts: list) -> Column:
     """How many cut points lie below the value; 0 for null.
 
     The value stands in an array of one, so it is computed once and not for
     every cut point.
     """
-    points = F.lit([float(cut) for cut in cuts] or [0.0])
-    below = F.transform(F.array(value), lambda v: F.when(v.isNull(), 0).otherwise(F.size(F.filter(points, lambda cut: cut < v))))
+    if not cuts:
+        return F.lit(0)
+    below = F.transform(F.array(value), lambda v: F.when(v.isNull(), 0).otherwise(F.size(F.filter(F.lit(cuts), lambda cut: cut < v))))
     return F.element_at(below, 1)
 
 
@@ -98,14 +104,20 @@ def shard(df: DataFrame, dims: list[str], shards: int, ties: list[str], bits: in
     ``ties`` orders rows within a cell and should tell rows apart. All columns
     are moved once, so pass those that the shards should hold.
     """
-    numbers = {name: _as_number(df, name) for name in dims}
+    numbers = [name for name in dims if isinstance(df.schema[name].dataType, NumericType)]
     cuts_at = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = df.agg(F.count("*").alias("n"), *[F.percentile_approx(x, cuts_at, 10_000).alias(name) for name, x in numbers.items()]).first()
-    levels = [_level(x, cuts[name] or []) for name, x in numbers.items()]
-    placed = place_in_order(df.withColumn("curve", hilbert_index(levels, bits)), "curve", *ties)
-    cut = placed.withColumn("shard", F.expr(f"cast(position * {shards}L div {max(cuts['n'], 1)}L as int)"))
-    first = F.expr(f"(shard * {cuts['n']}L + {shards - 1}L) div {shards}L")
-    return cut.withColumn("slot", F.col("position") - first).drop("position")
+    found = df.agg(F.count("*").alias("n"), *[F.percentile_approx(F.col(name).cast("double"), cuts_at, 10_000).alias(name) for name in numbers]).first()
+    levels = [
+        _level(F.col(name).cast("double"), [float(cut) for cut in found[name] or []]) if name in numbers
+        else _level(F.col(name).cast("string"), _text_cuts(df, name, 1 << bits))
+        for name in dims
+    ]
+    own = {"position": "_own_position"} if "position" in df.columns else {}
+    ties = [own.get(name, name) for name in ties]
+    placed = place_in_order(df.withColumn("curve", hilbert_index(levels, bits)).withColumnsRenamed(own), "curve", *ties)
+    cut = placed.withColumn("shard", F.expr(f"cast(position * {shards}L div {max(found['n'], 1)}L as int)"))
+    first = F.expr(f"(shard * {found['n']}L + {shards - 1}L) div {shards}L")
+    return cut.withColumn("slot", F.col("position") - first).drop("position").withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

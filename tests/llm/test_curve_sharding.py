@@ -25,6 +25,14 @@ def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark):
     assert sorted(len(s) for s in slots.values()) == [62] * 5 + [63] * 11
 
 
+def test_texts_with_a_long_common_start_are_told_apart(spark):
+    """Shards by such a text hold one value each, and a column with a working name stays as it was."""
+    rows = spark.range(800).select("id", F.concat(F.lit("https://example.org/crawl-"), F.col("id") % 8).alias("source"), F.lit("own").alias("position"))
+    found = shard(rows, ["source"], 8, ["id"]).collect()
+    assert len({(r["shard"], r["source"]) for r in found}) == 8
+    assert {r["position"] for r in found} == {"own"}
+
+
 def test_few_rows_and_none(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (2, "b")], "id long, source string")
     assert sorted(r["slot"] for r in shard(rows, ["source"], 16, ["id"]).collect()) == [0, 0, 0]
