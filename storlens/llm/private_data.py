@@ -41,10 +41,10 @@ CERTAIN = {
 }
 #: Shapes in which such data also occurs.
 LIKELY = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:\(at\)|\[at\]|\{at\}|&#64;) ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]|\{dot\}) ?[A-Za-z0-9-]{2,63}+){1,5}+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?: ?(?:\(at\)|\[at\]|\{at\}|&#64;) ?| at )[A-Za-z0-9-]{1,63}+(?:(?: ?(?:\.|\(dot\)|\[dot\]|\{dot\}) ?| dot )[A-Za-z0-9-]{2,63}+){1,5}+",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\[\.\]|\(\.\)|\[dot\]) ?[0-9]{1,3}){3}(?![0-9.])",
     "card": r"(?<![0-9A-Za-z])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])(?![A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+.])(?<![0-9][ -])\(?[0-9]{2,5}\)?[ .-][0-9]{2,4}[ .-][0-9]{3,5}(?![ -]?[0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z+.])(?<![0-9][ ./-])\(?[0-9](?:[ ./()-]{0,2}[0-9]){6,14}+(?![0-9A-Za-z])(?![ ./-][0-9])",
 }
 #: Words that announce each kind in the languages at hand.
 CUES = {
@@ -141,9 +141,19 @@ def features(proposed: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _rewritten(kind: Column, text: Column) -> Column:
-    """A certain span in one of the shapes that the generators look for."""
-    mail = F.regexp_replace(F.regexp_replace(text, "@", " (at) "), r"\.", " (dot) ")
-    phone = F.regexp_replace(text, r"^\+[0-9]+[ .-]*", "")
+    """A certain span in one of the shapes that the generators look for, chosen by its hash."""
+    turn = F.pmod(F.xxhash64(text), F.lit(6))
+    written = lambda at, dot: F.regexp_replace(F.regexp_replace(text, "@", at), r"\.", dot)
+    mail = F.when(turn < 3, written(" (at) ", " (dot) ")).otherwise(written(" at ", " dot "))
+    national = F.regexp_replace(text, r"^\+[0-9]+[ .-]*", "")
+    digits = F.concat(F.lit("0"), F.regexp_replace(national, "[^0-9]", ""))
+    phone = (
+        F.when(turn == 0, digits)
+        .when(turn == 1, F.regexp_replace(digits, "([0-9]{2})(?=[0-9])", "$1 "))
+        .when(turn == 2, F.regexp_replace(digits, "^([0-9]{4})", "$1/"))
+        .when(turn == 3, F.regexp_replace(digits, "^([0-9]{3})", "$1 "))
+        .otherwise(national)
+    )
     return F.when(kind == "email", mail).when(kind == "ip", F.regexp_replace(text, r"\.", "[.]")).when(kind == "phone", phone).otherwise(text)
 
 

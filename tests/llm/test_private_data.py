@@ -51,6 +51,13 @@ def test_generators_propose_written_out_shapes(spark):
     }
 
 
+def test_generators_propose_national_numbers_and_bare_words(spark):
+    shapes = ["01 23 45 67 89", "01.23.45.67.89", "912 34 56 78", "030 12345678", "0171/1234567", "0123456789", "john at example dot com"]
+    rows = spark.createDataFrame([(f"write or call {s} today", s) for s in shapes], "text string, shape string")
+    for row in rows.select("shape", likely_spans(F.col("text")).alias("s")).collect():
+        assert row["shape"] in [s["text"] for s in row["s"]]
+
+
 def test_redaction_keeps_the_rest(spark):
     row = spark.createDataFrame([("a é@b b@c.de, +1 555 0100 123!",)], "text string")
     spans = certain_spans(F.col("text"))
@@ -60,10 +67,11 @@ def test_redaction_keeps_the_rest(spark):
 def test_trees_add_spans_and_keep_the_certain_ones(spark):
     certain = [(k, f"please write to person{k}@mail{k % 7}.example.com today or call +1 (234) 555-{1000 + k}") for k in range(300)]
     plain = [(1000 + k, f"the parts 12-{k % 90 + 10}-{100 + k} and 555 {k % 80 + 10} {2000 + k} are in store") for k in range(300)]
-    shaped = [(2000 + k, f"please write to person{k} (at) mail{k % 7} (dot) example (dot) com today") for k in range(20)]
+    shaped = [(2000 + k, f"please write to person{k} (at) mail{k % 7} (dot) example (dot) com today or call +1 (234) 555-{1000 + k}") for k in range(20)]
     docs = documents(spark, certain + plain + shaped + [(3000, None), (1, certain[1][1])])
     found = {r["doc_id"]: r for r in find(docs).collect()}
     assert all(len(found[k]["certain"]) == 2 and set(found[k]["certain"]) <= set(found[k]["spans"]) for k, _ in certain)
+    assert sum(len(found[k]["spans"]) == 2 for k, _ in shaped) >= 18
     assert not any(found[k]["spans"] for k, _ in plain) and found[3000]["spans"] == []
 
 
