@@ -32,9 +32,11 @@ from .rows import identity, text_or_empty
 #: Members of one group that are checked against one copy of the text that stays.
 CHECKED_TOGETHER = 5_000
 #: State is kept on the executors' disks, within a fixed share of memory, and saved as changes.
+#: Files take only the room that they fill, as there is a store for every shuffle partition.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
