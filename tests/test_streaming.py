@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from storlens import streaming_entrypoints as sp
 from storlens.operators.attribution import attribute_changes
 from storlens.session import work_path
-from storlens.sources.landed import FS_EVENTS_SCHEMA
+from storlens.sources.landed import FS_EVENTS_SCHEMA, SCHEMAS
 from storlens.streaming import bursts
 from storlens.streaming import events as ev
 
@@ -218,3 +220,32 @@ def test_inventory_at_a_scan_is_that_scan_and_events_change_it(spark):
     assert state(1000) == {"/a": (7, 1, None), "/b": (None, None, None)}
     assert state(1400) == {"/c": (7, 33188, naive(at(1002))), "/b": (None, None, None)}
     assert state(1500) == {"/c": (7, 33188, naive(at(1002)))}
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark):
+    """Landed tables that are folders of several files each: two scans of a host and the events between them."""
+    folder, day, gib = work_path(spark, "parts-test"), dt.timedelta(days=1), 1 << 30
+    run = lambda k: (k, "h1", (T0 + (k - 1) * day).date(), ["/d"], T0 + (k - 1) * day, T0 + (k - 1) * day, "ok", 0, 4096)
+    entry = lambda k, path, size: (k, "/d", path, "file", size, T0, 1000, 100, 33188, None, None, T0 + (k - 1) * day)
+    rows = {
+        "scan_runs": [run(1), run(2)],
+        "fs_entries": [entry(1, "/d/a", 5), entry(2, "/d/a", gib), entry(2, "/d/b", 7)],
+        "fs_events": [
+            _event(1, "/d/a", "modify", 10, size=gib), _event(1, "/d/a", "modify", 10, recv=500, size=gib), _event(2, "/d/b", "create", 20, size=7),
+            _event(3, "/d/t", "create", 4000, size=1), _event(4, "/d/t", "delete", 4030),
+        ],
+        "file_blobs": [], "accounts": [(1000, "ann")], "account_groups": [(100, "staff")],
+    }
+    for name, of in rows.items():
+        spark.createDataFrame(of, SCHEMAS[name]).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _values(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+def test_events_in_several_files_land_once(spark, in_parts):
+    assert _values(sp.event_dedup_stream(spark, in_parts), "event_id") == [(1,), (2,), (3,), (4,)]
+    assert _values(sp.live_inventory_stream(spark, in_parts), "path") == [("/d/a",), ("/d/b",)]
