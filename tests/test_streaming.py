@@ -249,3 +249,7 @@ def _values(df, *columns):
 def test_events_in_several_files_land_once(spark, in_parts):
     assert _values(sp.event_dedup_stream(spark, in_parts), "event_id") == [(1,), (2,), (3,), (4,)]
     assert _values(sp.live_inventory_stream(spark, in_parts), "path") == [("/d/a",), ("/d/b",)]
+
+
+def test_attribution_to_events_in_several_files(spark, in_parts):
+    assert _values(sp.change_attribution(spark, in_parts), "path", "last_event_id") == [("/d/a", 1), ("/d/b", 2)]
