@@ -253,3 +253,7 @@ def test_events_in_several_files_land_once(spark, in_parts):
 
 def test_attribution_to_events_in_several_files(spark, in_parts):
     assert _values(sp.change_attribution(spark, in_parts), "path", "last_event_id") == [("/d/a", 1), ("/d/b", 2)]
+
+
+def test_bursts_from_events_in_several_files(spark, in_parts):
+    assert _values(sp.change_burst_stream(spark, in_parts), "event_count", "path_count", "delete_count") == [(2, 1, 1), (2, 2, 0)]
