@@ -257,3 +257,8 @@ def test_attribution_to_events_in_several_files(spark, in_parts):
 
 def test_bursts_from_events_in_several_files(spark, in_parts):
     assert _values(sp.change_burst_stream(spark, in_parts), "event_count", "path_count", "delete_count") == [(2, 1, 1), (2, 2, 0)]
+
+
+def test_drift_from_events_in_several_files(spark, in_parts):
+    # before the first scan nothing happened, and the second one agrees with the events
+    assert _values(sp.event_snapshot_drift(spark, in_parts), "path", "status") == []
