@@ -262,3 +262,8 @@ def test_bursts_from_events_in_several_files(spark, in_parts):
 def test_drift_from_events_in_several_files(spark, in_parts):
     # before the first scan nothing happened, and the second one agrees with the events
     assert _values(sp.event_snapshot_drift(spark, in_parts), "path", "status") == []
+
+
+def test_inventory_as_of_with_events_in_several_files(spark, in_parts):
+    found = sp.inventory_as_of(spark, in_parts, T0 + dt.timedelta(seconds=4010))
+    assert _values(found, "path", "size_bytes") == [("/d/a", 1 << 30), ("/d/b", 7), ("/d/t", 1)]
