@@ -267,3 +267,7 @@ def test_drift_from_events_in_several_files(spark, in_parts):
 def test_inventory_as_of_with_events_in_several_files(spark, in_parts):
     found = sp.inventory_as_of(spark, in_parts, T0 + dt.timedelta(seconds=4010))
     assert _values(found, "path", "size_bytes") == [("/d/a", 1 << 30), ("/d/b", 7), ("/d/t", 1)]
+
+
+def test_alerts_from_events_in_several_files(spark, in_parts):
+    assert _values(sp.large_file_alert_stream(spark, in_parts), "event_id", "size_bytes") == [(1, 1 << 30)]
