@@ -271,3 +271,7 @@ def test_inventory_as_of_with_events_in_several_files(spark, in_parts):
 
 def test_alerts_from_events_in_several_files(spark, in_parts):
     assert _values(sp.large_file_alert_stream(spark, in_parts), "event_id", "size_bytes") == [(1, 1 << 30)]
+
+
+def test_write_rates_from_events_in_several_files(spark, in_parts):
+    assert _values(sp.owner_write_rate_stream(spark, in_parts), "event_count", "bytes_written") == [(1, 1), (2, (1 << 30) + 7)]
