@@ -275,3 +275,7 @@ def test_alerts_from_events_in_several_files(spark, in_parts):
 
 def test_write_rates_from_events_in_several_files(spark, in_parts):
     assert _values(sp.owner_write_rate_stream(spark, in_parts), "event_count", "bytes_written") == [(1, 1), (2, (1 << 30) + 7)]
+
+
+def test_churn_from_events_in_several_files(spark, in_parts):
+    assert _values(sp.temp_file_churn_stream(spark, in_parts), "path", "lifetime_seconds") == [("/d/t", 30)]
