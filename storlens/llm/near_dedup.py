@@ -5,7 +5,9 @@ A sketch holds, for each of many hash functions, the two runs with the least
 hash in the order in which they stand in the text (order min-hash, Marcais et
 al. 2019), so texts meet in a bucket if they share runs in the same order.
 Members of a bucket are compared with the first of them, by an edit distance
-over words; linked texts form classes. Where the others still
+over words; linked texts form classes. A text begins with the first that it
+shares most buckets with, and meets those of its other buckets only if they are
+in another class by then. Where the others still
 belong to several classes, as in a bucket of a common passage, all of them are
 compared with each other, unless they have met in one class meanwhile. So any
 two similar texts that share a bucket end in one class.
@@ -217,9 +219,9 @@ def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _with_first(members: DataFrame) -> DataFrame:
-    """Pairs of each member of a bucket (``bucket``, ``number``) with the first one: ``a``, ``b``."""
+    """Pairs of each member of a bucket (``bucket``, ``number``) with the first one: ``a``, ``b`` and how many buckets they are ``shared`` by."""
     first = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("number").alias("a")).filter(F.col("n") > 1)
-    return members.join(first, "bucket").filter(F.col("number") != F.col("a")).select("a", F.col("number").alias("b"))
+    return members.join(first, "bucket").filter(F.col("number") != F.col("a")).groupBy("a", F.col("number").alias("b")).agg(F.count("*").alias("shared"))
 
 
 def _others_apart(members: DataFrame, label: DataFrame) -> DataFrame:
@@ -305,8 +307,11 @@ def classify(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sketched_texts = texts.join(needed.select("number", "sketch"), "number")
     label = needed.select("number", "words", F.col("number").alias("class"))
     most = (1 - least) * F.greatest("words_a", "words_b") + 1e-9
-    pairs = _apart(_with_first(members).distinct(), label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b")
-    label = _joined(label, materialize(compare(materialize(pairs), texts, least)))
+    firsts = materialize(_with_first(members))
+    likeliest = firsts.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+    for met in (likeliest, firsts):  # most near copies join by the one text they share most with, which leaves few of the other pairs
+        pairs = _apart(met.select("a", "b"), label).filter(F.abs(F.col("words_a") - F.col("words_b")) <= most).select("a", "b")
+        label = _joined(label, materialize(compare(materialize(pairs), texts, least)))
     for closest in (True, False):  # most classes join by the closest texts, which saves comparing the others
         label = _joined(label, materialize(compare_all(materialize(_others_apart(members, label)), sketched_texts, least, closest)))
     classes = sketched.join(numbered.select("digest", "number"), "digest").join(label.select("number", "class"), "number", "left")

@@ -84,5 +84,14 @@ def test_all_pairs_of_a_bucket_count(spark, monkeypatch, held):
     assert {frozenset(c) for c in classes.values()} == expected
 
 
+def test_near_copies_are_compared_about_once_each(spark, monkeypatch):
+    draw, text, compared = np.random.default_rng(7), words(0, 200).split(), []
+    copies = [(k, " ".join(f"x{k}_{i}" if c else w for i, (w, c) in enumerate(zip(text, draw.random(200) < 0.03)))) for k in range(400)]
+    plain = near_dedup.compare
+    monkeypatch.setattr(near_dedup, "compare", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
+    assert {r["class_size"] for r in classify(documents(spark, copies)).collect()} == {400}
+    assert sum(compared) < 2 * len(copies)
+
+
 def test_empty_table(spark):
     assert classify(documents(spark, [(1, "a")]).limit(0)).count() == 0
