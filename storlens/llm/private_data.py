@@ -157,21 +157,31 @@ def _rewritten(kind: Column, text: Column) -> Column:
     return F.when(kind == "email", mail).when(kind == "ip", F.regexp_replace(text, r"\.", "[.]")).when(kind == "phone", phone).otherwise(text)
 
 
-def learn(found: DataFrame, examples: int = 20_000, precision: float = 0.98, seed: int = 3):
-    """The trees and the threshold of each kind, from at most ``examples`` of either label."""
+def examples(found: DataFrame, seed: int = 3) -> tuple[DataFrame, list[str]]:
+    """All labelled spans, and the names of their features.
+
+    Spans that look the same to the trees are one row with their number as
+    ``weight``. A quarter, chosen by hash, is ``held_out``.
+    """
     certain = found.select(F.explode("certain").alias("s")).select("s.*").withColumn("text", _rewritten(F.col("kind"), F.col("text"))).withColumn("label", F.lit(1.0))
     other = found.filter(F.size("certain") == 0).select(F.explode("likely").alias("s")).select("s.*").withColumn("label", F.lit(0.0))
-    draw = F.xxhash64(F.lit(seed), "kind", "text", "before")
-    taken = reduce(DataFrame.unionByName, [side.withColumn("draw", draw).orderBy("draw").limit(examples) for side in (certain, other)])
-    known, names = features(taken)
-    known = materialize(known.repartition(2, "draw"))
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "kind", "text", "before"), F.lit(4)) == 0
+    known, names = features(certain.unionByName(other).withColumn("held_out", held_out))
+    return known.groupBy("kind", "label", "held_out", *names).agg(F.count("*").cast("double").alias("weight")), names
+
+
+def learn(found: DataFrame, precision: float = 0.98, seed: int = 3):
+    """The trees and the threshold of each kind, from all examples."""
+    known, names = examples(found, seed)
+    known = materialize(known)
     if known.select("label").distinct().count() < 2:
         return None, {}
-    held_out = F.pmod("draw", F.lit(4)) == 0
-    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=12, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(known.filter(~held_out))
-    scored = model.transform(known.filter(held_out)).select("kind", "label", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
-    bins = scored.groupBy("kind", "bin").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
+    trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=12, maxDepth=4, seed=seed)
+    # the table is small in bytes, and would be read by few tasks
+    learnt = known.filter(~F.col("held_out")).repartition(found.sparkSession.sparkContext.defaultParallelism, *names)
+    model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(learnt)
+    scored = model.transform(known.filter("held_out")).select("kind", "label", "weight", F.floor(vector_to_array("probability")[1] * 50).alias("bin"))
+    bins = scored.groupBy("kind", "bin").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()
     thresholds = {}
     for kind in KINDS:
         right = total = 0

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from storlens.llm.private_data import certain_spans, find, likely_spans, listed, redacted
+from storlens.llm.private_data import certain_spans, examples, find, likely_spans, listed, redacted
 
 from .tables import documents
 
@@ -75,5 +75,16 @@ def test_trees_add_spans_and_keep_the_certain_ones(spark):
     assert not any(found[k]["spans"] for k, _ in plain) and found[3000]["spans"] == []
 
 
+def test_trees_learn_from_every_span(spark):
+    """All spans are examples, and equal ones share a row; the addresses are made up."""
+    span = "struct<kind:string,start:int,end:int,text:string,before:string,after:string>"
+    one = lambda text: F.array(F.struct(F.lit("email"), F.lit(3), F.lit(20), text, F.lit("to "), F.lit(" now")).cast(span))
+    none, text, even = F.array().cast(f"array<{span}>"), F.concat(F.lit("p"), F.col("id"), F.lit("@mail.example")), F.col("id") % 2 == 0
+    found = spark.range(50_000).select(F.when(even, one(text)).otherwise(none).alias("certain"), F.when(even, none).otherwise(one(text)).alias("likely"))
+    known = examples(found)[0].groupBy("label").agg(F.sum("weight").alias("n"), F.count("*").alias("rows")).collect()
+    assert {r["label"]: r["n"] for r in known} == {0.0: 25_000, 1.0: 25_000}
+    assert all(r["rows"] < 2_500 for r in known)
+
+
 def test_empty_table(spark):
     assert find(documents(spark, [(1, "a")]).limit(0)).count() == 0
