@@ -6,11 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from storlens import entrypoints as ep
 from storlens.plans import jobs
 from storlens.plans.snapshot import SNAPSHOT_DDL, snapshot_rows
 from storlens.session import work_path
 from storlens.sources import snapshots
-from storlens.sources.landed import Landed
+from storlens.sources.landed import SCHEMAS, Landed
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,23 @@ def test_read_snapshots_range_and_latest(spark, landed):
     per_host = {r["host"]: r["scan_date"] for r in latest.groupBy("host").agg(F.max("scan_date").alias("scan_date")).collect()}
     assert all(d <= hi for d in per_host.values())
     assert latest.select("host", "scan_date").distinct().count() == len(per_host)
+
+
+def test_rewriting_a_date_computes_only_its_scans(spark, monkeypatch):
+    folder, computed, plain = work_path(spark, "one-date-test"), [], ep.snapshot_parts
+    days = [dt.datetime(2026, 9, k, tzinfo=dt.timezone.utc) for k in (1, 2)]
+    rows = {
+        "scan_runs": [(k, "h1", day.date(), ["/d"], day, day, "ok", 0, 4096) for k, day in enumerate(days)],
+        "fs_entries": [(k, "/d", f"/d/{k}", "file", 5, day, 1000, 100, 33188, None, None, day) for k, day in enumerate(days)],
+        "file_blobs": [], "accounts": [(1000, "ann")], "account_groups": [(100, "staff")],
+    }
+    for name, of in rows.items():
+        spark.createDataFrame(of, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+    def parts(landed, runs):
+        computed.extend(r["scan_date"] for r in runs.collect())
+        return plain(landed, runs=runs)
+
+    monkeypatch.setattr(ep, "snapshot_parts", parts)
+    assert sorted(r["path"] for r in ep.write_snapshot(spark, folder).collect()) == ["/d/0", "/d/1"]
+    assert computed == [days[1].date()]
