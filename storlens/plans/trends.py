@@ -98,17 +98,20 @@ def growth_anomalies(snapshot: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def fastest_growing_directories(snapshot: DataFrame, k: int = 10) -> DataFrame:
+def fastest_growing_directories(snapshot: DataFrame, k: int = 10, usage: DataFrame | None = None) -> DataFrame:
     """Per host, the k subtrees that grew most between its first and last
-    scan dates (a subtree absent on a date counts 0)."""
+    scan dates (a subtree absent on a date counts 0).
+
+    ``usage`` is the snapshot's :func:`storage_usage` if it is stored already;
+    without it, only the two dates of each host are summed.
+    """
     span = snapshot.groupBy("host").agg(F.min("scan_date").alias("first"), F.max("scan_date").alias("last")).filter(
         F.col("first") < F.col("last")
     )
-    ends = snapshot.join(span, "host").filter(
-        (F.col("scan_date") == F.col("first")) | (F.col("scan_date") == F.col("last"))
-    )
-    usage = storage_usage(ends.drop("first", "last")).join(span, "host")
-    sides = usage.groupBy("host", "dir_path").agg(
+    at_ends = (F.col("scan_date") == F.col("first")) | (F.col("scan_date") == F.col("last"))
+    if usage is None:
+        usage = storage_usage(snapshot.join(span, "host").filter(at_ends).drop("first", "last"))
+    sides = usage.join(span, "host").filter(at_ends).groupBy("host", "dir_path").agg(
         F.sum(F.when(F.col("scan_date") == F.col("first"), F.col("total_bytes")).otherwise(0)).cast("bigint").alias(
             "first_bytes"
         ),

@@ -51,3 +51,20 @@ def test_funnel_equals_brute_force_grouping(spark):
     decoys = hashed.filter(F.col("size_bytes") == 8193).select("partial_hash", "is_candidate").distinct().collect()
     assert all(r["is_candidate"] for r in decoys)
     assert len({r["partial_hash"] for r in decoys}) <= 1
+
+
+def test_files_never_read_count_in_groups_but_are_not_looked_up(spark):
+    t = dt.datetime(2026, 9, 1, 2, 0)
+    runs = spark.createDataFrame([(1, "h1", dt.date(2026, 9, 1), ["/d"], t, t, "ok", 1024, 4096)], SCAN_RUNS_SCHEMA).drop("host", "scan_date")
+    # /d/read shares its size with a file that was never read, /d/alone with a link
+    listed = [("/d/read", "file", 3), ("/d/unread", "file", 3), ("/d/alone", "file", 4), ("/d/link", "symlink", 4), ("/d/null", "file", None)]
+    entries = spark.createDataFrame(
+        [("h1", dt.date(2026, 9, 1), 1, *e) for e in listed],
+        "host string, scan_date date, scan_id bigint, path string, kind string, size_bytes bigint",
+    )
+    blobs = spark.createDataFrame([(1, "/d/read", bytearray(b"abc"), None), (1, "/d/alone", bytearray(b"abcd"), None)], FILE_BLOBS_SCHEMA)
+    rows = lambda df: sorted(tuple(r) for r in df.select("path", "full_hash").collect())
+    few = hash_entries(entries, runs, blobs, mark_all=False)
+    want = {"/d/read": hashlib.sha256(b"abc").hexdigest()}
+    assert rows(few) == rows(hash_entries(entries, runs, blobs)) == sorted((p, want.get(p)) for p, _, _ in listed)
+    assert {r["path"] for r in few.filter(F.col("is_candidate").isNotNull()).collect()} == {"/d/read", "/d/alone"}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import storlens.entrypoints as ep
+from storlens.plans import trends
 from storlens.plans.dashboard import report_tables
 from storlens.plans.snapshot import snapshot_rows
 from storlens.reference import snapshot_prefix
@@ -57,6 +58,14 @@ def test_dashboard_rebuild_writes_every_report(spark, sf0001):
         assert out[name] == expected[name].count(), name
 
 
+def test_directory_growth_reads_the_stored_use(spark, sf0001):
+    snapshot = snapshot_rows(Landed.load(spark, sf0001), with_hashes=False)
+    growth = report_tables(snapshot)["fastest_growing_directories"]
+    assert "explode" not in growth._jdf.queryExecution().optimizedPlan().toString()
+    expected = trends.fastest_growing_directories(snapshot).collect()
+    assert expected and sorted(growth.collect()) == sorted(expected)
+
+
 def test_drift_statuses_are_consistent(spark, sf0001):
     import storlens.streaming_entrypoints as sp
 
